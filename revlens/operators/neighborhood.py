@@ -42,12 +42,20 @@ def top_k_neighbors(candidates: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
-def user_neighbor_candidates(train: DataFrame, holdout: DataFrame, user_weights: DataFrame) -> DataFrame:
+def directed_weights(weights: DataFrame, a: str, b: str, left: str) -> DataFrame:
+    """Unordered pair weights (a < b) as directed rows (left, neighbor, weight)."""
+    return both_orientations(weights, a, b, left, "neighbor")
+
+
+def user_neighbor_candidates(train: DataFrame, holdout: DataFrame, weights: DataFrame) -> DataFrame:
     """(user_id, item_id, neighbor, weight, r_n): training users who rated the
-    held-out item and have a non-zero weight with the user."""
+    held-out item and have a non-zero weight with the user.
+
+    ``weights`` are directed rows (user_id, neighbor, weight); they only need
+    to cover the held-out users.
+    """
     targets = holdout_pairs(holdout)
     raters = train.select("item_id", F.col("user_id").alias("neighbor"), F.col("r").alias("r_n"))
-    weights = both_orientations(user_weights, "user_a", "user_b", "user_id", "neighbor")
     return (
         targets.join(raters, "item_id")
         .where(F.col("neighbor") != F.col("user_id"))
@@ -56,14 +64,17 @@ def user_neighbor_candidates(train: DataFrame, holdout: DataFrame, user_weights:
 
 
 def item_neighbor_candidates(
-    train: DataFrame, holdout: DataFrame, item_weights: DataFrame, similar_pairs: DataFrame | None = None
+    train: DataFrame, holdout: DataFrame, weights: DataFrame, similar_pairs: DataFrame | None = None
 ) -> DataFrame:
     """(user_id, item_id, neighbor, weight, r_n): items the user rated with a
     non-zero weight to the held-out item, optionally only those listed in
-    ``similar_pairs`` (item_a, item_b; either order)."""
+    ``similar_pairs`` (item_a, item_b; either order).
+
+    ``weights`` are directed rows (item_id, neighbor, weight); they only need
+    to cover the held-out items.
+    """
     targets = holdout_pairs(holdout)
     rated = train.select("user_id", F.col("item_id").alias("neighbor"), F.col("r").alias("r_n"))
-    weights = both_orientations(item_weights, "item_a", "item_b", "item_id", "neighbor")
     if similar_pairs is not None:
         allowed = both_orientations(similar_pairs.select("item_a", "item_b"), "item_a", "item_b", "item_id", "neighbor", ())
         weights = weights.join(allowed.distinct(), ["item_id", "neighbor"], "left_semi")

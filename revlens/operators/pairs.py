@@ -12,10 +12,10 @@ into a single task. Groups are therefore split by degree:
 
 * cold groups (degree <= ``hot_threshold``) are self-joined; their cost is at
   most ``hot_threshold`` rows per input row;
-* hot groups are never self-joined. Each entity's values in hot groups form a
-  small map (at most one entry per hot group, and there are at most
-  rows / hot_threshold hot groups). A pair's hot-group sums are added by
-  intersecting the two maps with a higher-order function, JVM-side.
+* hot groups are never self-joined. A candidate pair's hot-group sums are
+  added by joining the pair to the first entity's hot rows (at most one per
+  hot group, and there are at most rows / hot_threshold hot groups) and then
+  to the second entity's row in the same group.
 * pairs that share no cold group need two or more shared hot groups to reach
   n >= 2; they are found by joining entities on pairs of hot groups, with the
   join key salted so that one popular pair of hot groups is spread over many
@@ -32,14 +32,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.columns import trunc_div
+from revlens.session import materialize
 
 _SUMS = ("n", "sa", "sb", "saa", "sbb", "sab")
 
 
-def _zero_sums() -> list:
-    return [F.lit(0).cast("long").alias(s) for s in _SUMS]
-
-
 def _pairs_of_sorted(arr) -> F.Column:
     """All (x, y) with x before y in a sorted array, as structs (g1, g2)."""
     return F.flatten(
@@ -61,14 +58,22 @@ def pair_moments(
     hot_threshold: int = 1000,
     salt_buckets: int = 16,
     min_common: int = 2,
+    focus: DataFrame | None = None,
+    num_partitions: int | None = None,
 ) -> DataFrame:
-    """Sums over shared groups for entity pairs a < b with n >= ``min_common``.
+    """Sums over shared groups for entity pairs with n >= ``min_common``.
 
     ``df`` holds one row per (entity, group) with an integral value.
-    Returns columns entity_a, entity_b, n, sa, sb, saa, sbb, sab.
+    Without ``focus`` the pairs are unordered (entity_a < entity_b). With
+    ``focus`` (a DataFrame whose first column lists entity ids) the pairs are
+    ordered: entity_a is a focus entity and entity_b any other entity, which
+    is all a prediction job needs. Returns entity_a, entity_b, n, sa, sb, saa,
+    sbb, sab.
     """
     if min_common < 2:
         raise ValueError("min_common must be at least 2; pairs with one shared group carry no correlation")
+    spark = df.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     x = df.select(
         F.col(group_col).alias("g"), F.col(entity_col).alias("e"), F.col(value_col).cast("long").alias("v")
     )
@@ -76,75 +81,103 @@ def pair_moments(
     hot_groups = degree.where(F.col("deg") > hot_threshold).select("g", F.lit(True).alias("hot"))
     flagged = x.join(hot_groups, "g", "left")
 
-    cold = flagged.where(F.col("hot").isNull())
-    left = cold.select("g", F.col("e").alias("ea"), F.col("v").alias("va"))
-    right = cold.select("g", F.col("e").alias("eb"), F.col("v").alias("vb"))
-    cold_sums = (
-        left.join(right, "g")
-        .where(F.col("ea") < F.col("eb"))
-        .groupBy("ea", "eb")
-        .agg(
-            F.count(F.lit(1)).alias("c_n"),
-            F.sum("va").alias("c_sa"),
-            F.sum("vb").alias("c_sb"),
-            F.sum(F.col("va") * F.col("va")).alias("c_saa"),
-            F.sum(F.col("vb") * F.col("vb")).alias("c_sbb"),
-            F.sum(F.col("va") * F.col("vb")).alias("c_sab"),
-        )
-    )
-
     hot_rows = flagged.where(F.col("hot")).select("g", "e", "v")
-    hot_maps = hot_rows.groupBy("e").agg(
-        F.map_from_entries(F.collect_list(F.struct("g", "v"))).alias("hm"),
-        F.array_sort(F.collect_list("g")).alias("hg"),
+    hot_lists = hot_rows.groupBy("e").agg(F.array_sort(F.collect_list("g")).alias("hg"))
+    has_hot = hot_lists.select("e", F.lit(True).alias("f"))
+    focus_ids = None
+    if focus is not None:
+        focus_ids = focus.select(F.col(focus.columns[0]).alias("e")).distinct()
+
+    def pair_condition():
+        if focus is None:
+            return F.col("ea") < F.col("eb")
+        return F.col("ea") != F.col("eb")
+
+    # Cold groups: a self-join on the group key, spread over ``parts`` tasks.
+    cold = (
+        flagged.where(F.col("hot").isNull())
+        .select("g", "e", "v")
+        .join(has_hot, "e", "left")
+        .repartition(parts, "g")
+    )
+    left = cold if focus_ids is None else cold.join(focus_ids, "e", "left_semi")
+    cold_rows = (
+        left.select("g", F.col("e").alias("ea"), F.col("v").alias("va"), F.col("f").alias("fa"))
+        .join(cold.select("g", F.col("e").alias("eb"), F.col("v").alias("vb"), F.col("f").alias("fb")), "g")
+        .where(pair_condition())
+        .select("ea", "eb", "va", "vb", "fa", "fb")
     )
-    hot_group_pairs = hot_maps.where(F.size("hg") >= 2).select("e", F.explode(_pairs_of_sorted(F.col("hg"))).alias("gp"))
-    salted_left = hot_group_pairs.select(
+
+    # Pairs sharing two or more hot groups, from a salted join on hot-group pairs.
+    group_pairs = hot_lists.where(F.size("hg") >= 2).select("e", F.explode(_pairs_of_sorted(F.col("hg"))).alias("gp"))
+    left_pairs = group_pairs if focus_ids is None else group_pairs.join(focus_ids, "e", "left_semi")
+    salted_left = left_pairs.select(
         "gp", F.col("e").alias("ea"), F.pmod(F.xxhash64("e"), F.lit(salt_buckets)).alias("salt")
     )
-    salted_right = hot_group_pairs.select(
-        "gp", F.col("e").alias("eb"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))).alias("salt")
+    salted_right = group_pairs.select(
+        "gp",
+        F.col("e").alias("eb"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))).alias("salt"),
     )
-    hot_only_pairs = (
+    hot_pair_rows = (
         salted_left.join(salted_right, ["gp", "salt"])
-        .where(F.col("ea") < F.col("eb"))
-        .select("ea", "eb")
-        .distinct()
+        .where(pair_condition())
+        .select(
+            "ea",
+            "eb",
+            F.lit(None).cast("long").alias("va"),
+            F.lit(None).cast("long").alias("vb"),
+            F.lit(True).alias("fa"),
+            F.lit(True).alias("fb"),
+        )
     )
 
-    candidates = cold_sums.join(hot_only_pairs, ["ea", "eb"], "full")
-    maps_a = hot_maps.select(F.col("e").alias("ea"), F.col("hm").alias("hma"))
-    maps_b = hot_maps.select(F.col("e").alias("eb"), F.col("hm").alias("hmb"))
-    with_maps = candidates.join(maps_a, "ea", "left").join(maps_b, "eb", "left")
-
-    init = F.struct(*_zero_sums())
-
-    def add_shared(acc, key):
-        va = F.try_element_at(F.col("hma"), key).cast("long")
-        vb = F.try_element_at(F.col("hmb"), key).cast("long")
-        return F.when(vb.isNull(), acc).otherwise(
-            F.struct(
-                (acc["n"] + 1).alias("n"),
-                (acc["sa"] + va).alias("sa"),
-                (acc["sb"] + vb).alias("sb"),
-                (acc["saa"] + va * va).alias("saa"),
-                (acc["sbb"] + vb * vb).alias("sbb"),
-                (acc["sab"] + va * vb).alias("sab"),
-            )
+    cold_sums = materialize(
+        cold_rows.unionByName(hot_pair_rows)
+        .groupBy("ea", "eb")
+        .agg(
+            F.count("va").alias("n"),
+            F.coalesce(F.sum("va"), F.lit(0)).alias("sa"),
+            F.coalesce(F.sum("vb"), F.lit(0)).alias("sb"),
+            F.coalesce(F.sum(F.col("va") * F.col("va")), F.lit(0)).alias("saa"),
+            F.coalesce(F.sum(F.col("vb") * F.col("vb")), F.lit(0)).alias("sbb"),
+            F.coalesce(F.sum(F.col("va") * F.col("vb")), F.lit(0)).alias("sab"),
+            F.coalesce(F.max("fa") & F.max("fb"), F.lit(False)).alias("both_hot"),
         )
-
-    # An entity without hot-group entries has a null map; the aggregate is then
-    # null and counts as zero below.
-    hot_sums = F.aggregate(F.map_keys("hma"), init, add_shared)
-    totals = with_maps.withColumn("_hot", hot_sums).select(
+    )
+    # The candidate table is the expensive, pair-sized step; it is written
+    # once to the checkpoint folder so both branches below read it and a lost
+    # executor does not recompute the expansion.
+
+    # Pairs where both entities rated hot groups get the hot-group sums added:
+    # each such pair meets a's hot rows (at most one per hot group), then b's
+    # value in the same group. Both joins are plain equi-joins on entity keys.
+    plain = cold_sums.where(~F.col("both_hot")).select(
+        F.col("ea").alias("entity_a"), F.col("eb").alias("entity_b"), *_SUMS
+    )
+    needs_hot = cold_sums.where(F.col("both_hot")).drop("both_hot")
+    hot_a = hot_rows.select(F.col("e").alias("ea"), "g", F.col("v").alias("ha"))
+    hot_b = hot_rows.select(F.col("e").alias("eb"), "g", F.col("v").alias("hb"))
+    hot_sums = (
+        needs_hot.select("ea", "eb")
+        .join(hot_a, "ea")
+        .join(hot_b, ["eb", "g"])
+        .groupBy("ea", "eb")
+        .agg(
+            F.count(F.lit(1)).alias("h_n"),
+            F.sum("ha").alias("h_sa"),
+            F.sum("hb").alias("h_sb"),
+            F.sum(F.col("ha") * F.col("ha")).alias("h_saa"),
+            F.sum(F.col("hb") * F.col("hb")).alias("h_sbb"),
+            F.sum(F.col("ha") * F.col("hb")).alias("h_sab"),
+        )
+    )
+    enriched = needs_hot.join(hot_sums, ["ea", "eb"], "left").select(
         F.col("ea").alias("entity_a"),
         F.col("eb").alias("entity_b"),
-        *[
-            (F.coalesce(F.col(f"c_{s}"), F.lit(0)) + F.coalesce(F.col("_hot")[s], F.lit(0))).cast("long").alias(s)
-            for s in _SUMS
-        ],
+        *[(F.col(s) + F.coalesce(F.col(f"h_{s}"), F.lit(0))).cast("long").alias(s) for s in _SUMS],
     )
-    return totals.where(F.col("n") >= min_common)
+    return plain.unionByName(enriched).where(F.col("n") >= min_common)
 
 
 def pearson_from_moments(m: DataFrame, mode: str = "truncated") -> DataFrame:
@@ -182,12 +215,16 @@ def pearson_weights(
     group: str,
     mode: str = "truncated",
     hot_threshold: int = 1000,
+    focus: DataFrame | None = None,
 ) -> DataFrame:
-    """Non-zero Pearson weights of entity pairs a < b over shared groups.
+    """Non-zero Pearson weights of entity pairs over shared groups.
 
-    Columns: entity_a, entity_b, n_common, weight.
+    Unordered pairs a < b, or with ``focus`` ordered pairs (focus entity,
+    other entity). Columns: entity_a, entity_b, n_common, weight.
     """
-    m = pair_moments(train, group_col=group, entity_col=entity, value_col="r", hot_threshold=hot_threshold)
+    m = pair_moments(
+        train, group_col=group, entity_col=entity, value_col="r", hot_threshold=hot_threshold, focus=focus
+    )
     return (
         pearson_from_moments(m, mode)
         .where(F.col("weight") != 0)

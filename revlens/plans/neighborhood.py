@@ -111,13 +111,28 @@ def user_pearson_weights_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- neighbours and predictions -------------------------------------------------------
 
 
+def _directed_weights(train: DataFrame, holdout: DataFrame, entity: str, group: str, mode: str) -> DataFrame:
+    """Weights from each held-out user (or item) to every other entity.
+
+    Computing them only for the entities that appear in the holdout keeps the
+    pair expansion proportional to the test set instead of all pairs.
+    """
+    focus = holdout.select(entity).distinct()
+    weights = pearson_weights(
+        train, entity=entity, group=group, mode=mode, hot_threshold=HOT_GROUP_THRESHOLD, focus=focus
+    )
+    return publish(
+        weights.select(F.col("entity_a").alias(entity), F.col("entity_b").alias("neighbor"), "weight")
+    )
+
+
 def _top_users(train: DataFrame, holdout: DataFrame, mode: str = "truncated") -> DataFrame:
-    weights = publish(_user_weights(train, mode))
+    weights = _directed_weights(train, holdout, "user_id", "item_id", mode)
     return N.top_k_neighbors(N.user_neighbor_candidates(train, holdout, weights))
 
 
 def _top_items(train: DataFrame, holdout: DataFrame, mode: str = "truncated", similar: DataFrame | None = None) -> DataFrame:
-    weights = publish(_item_weights(train, mode))
+    weights = _directed_weights(train, holdout, "item_id", "user_id", mode)
     return N.top_k_neighbors(N.item_neighbor_candidates(train, holdout, weights, similar))
 
 

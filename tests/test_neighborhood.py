@@ -87,12 +87,23 @@ def test_hot_split_is_exact(spark):
     base = sorted(map(tuple, pair_moments(train, "item_id", "user_id", "r", hot_threshold=10**9).collect()))
     for t in (1, 3, 20):
         assert sorted(map(tuple, pair_moments(train, "item_id", "user_id", "r", hot_threshold=t, salt_buckets=3).collect())) == base
+    # Focus mode gives the same sums, as ordered pairs starting at a focus entity.
+    focus = train.select("user_id").distinct().limit(40)
+    ids = {r[0] for r in focus.collect()}
+    directed = sorted(map(tuple, pair_moments(train, "item_id", "user_id", "r", hot_threshold=3, focus=spark.createDataFrame([(i,) for i in ids], "user_id long")).collect()))
+    expected = []
+    for a, b, n, sa, sb, saa, sbb, sab in base:
+        if a in ids:
+            expected.append((a, b, n, sa, sb, saa, sbb, sab))
+        if b in ids:
+            expected.append((b, a, n, sb, sa, sbb, saa, sab))
+    assert directed == sorted(expected)
 
 
 def test_predictions_on_small_matrix(spark):
     train, holdout = _small(spark)
-    uw = pearson_weights(train, "user_id", "item_id").withColumnRenamed("entity_a", "user_a").withColumnRenamed("entity_b", "user_b")
-    iw = pearson_weights(train, "item_id", "user_id").withColumnRenamed("entity_a", "item_a").withColumnRenamed("entity_b", "item_b")
+    uw = N.directed_weights(pearson_weights(train, "user_id", "item_id"), "entity_a", "entity_b", "user_id")
+    iw = N.directed_weights(pearson_weights(train, "item_id", "user_id"), "entity_a", "entity_b", "item_id")
     user = {(r.user_id, r.item_id): r.prediction for r in N.predict_user_cf(train, holdout, N.top_k_neighbors(N.user_neighbor_candidates(train, holdout, uw))).collect()}
     assert user[(1, 50)] == pytest.approx(5.340134, abs=1e-6)
     assert user[(5, 60)] == pytest.approx(3.0)
