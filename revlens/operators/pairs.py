@@ -238,3 +238,17 @@ def both_orientations(pairs: DataFrame, a: str, b: str, left: str, right: str, v
     one = pairs.select(F.col(a).alias(left), F.col(b).alias(right), *vals)
     two = pairs.select(F.col(b).alias(left), F.col(a).alias(right), *vals)
     return one.unionByName(two)
+
+
+def user_pearson(train: DataFrame, mode: str = "truncated", hot_threshold: int = 1000) -> DataFrame:
+    """Non-zero Pearson weights of user pairs over co-rated items (user_a < user_b)."""
+    return pearson_weights(train, "user_id", "item_id", mode, hot_threshold).select(
+        F.col("entity_a").alias("user_a"), F.col("entity_b").alias("user_b"), "n_common", "weight"
+    )
+
+
+def item_pearson(train: DataFrame, mode: str = "truncated", hot_threshold: int = 1000) -> DataFrame:
+    """Non-zero Pearson weights of item pairs over common raters (item_a < item_b)."""
+    return pearson_weights(train, "item_id", "user_id", mode, hot_threshold).select(
+        F.col("entity_a").alias("item_a"), F.col("entity_b").alias("item_b"), "n_common", "weight"
+    )

@@ -154,3 +154,17 @@ def dense_index(ids: DataFrame, id_col: str, idx_col: str = "idx", num_partition
         .join(F.broadcast(offset_df.withColumn("_part", F.col("_part").cast("int"))), "_part")
         .select(id_col, (F.col("_offset") + F.col("_local")).cast("long").alias(idx_col))
     )
+
+
+def distinct_ids(df: DataFrame, id_col: str) -> DataFrame:
+    """The distinct non-null values of one id column."""
+    return df.select(id_col).where(F.col(id_col).isNotNull()).distinct()
+
+
+def decode_ids(df: DataFrame, index: DataFrame, id_col: str, idx_cols: list[str]) -> DataFrame:
+    """Replace dense indexes in ``idx_cols`` by the ids of ``index`` (id_col, idx)."""
+    out = df
+    for c in idx_cols:
+        lookup = index.select(F.col("idx").alias(c), F.col(id_col).alias(f"_{c}_id"))
+        out = out.join(lookup, c).drop(c).withColumnRenamed(f"_{c}_id", c)
+    return out
