@@ -8,8 +8,6 @@ exactly, so approximate methods can miss pairs but never add or mis-score one.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -282,11 +280,3 @@ def recall_row(spark, threshold: float, exact: DataFrame, found: DataFrame) -> D
         [(float(threshold), int(n_exact), int(n_found), recall)],
         "threshold double, exact_pairs bigint, found_pairs bigint, recall double",
     )
-
-
-def lsh_recall_math_ok(similarities: list[float], found: int, bands: int = 20, rows: int = 6) -> bool:
-    """Whether ``found`` is within 0.05 of the expected banding recall."""
-    if not similarities:
-        return True
-    expected = sum(expected_minhash_recall(s, bands, rows) for s in similarities) / len(similarities)
-    return found / len(similarities) >= expected - 0.05 - 1e-12 and not math.isnan(expected)
