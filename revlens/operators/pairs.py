@@ -55,7 +55,7 @@ def pair_moments(
     group_col: str,
     entity_col: str,
     value_col: str,
-    hot_threshold: int = 1000,
+    hot_threshold: int = 3000,
     salt_buckets: int = 16,
     min_common: int = 2,
     focus: DataFrame | None = None,
@@ -214,7 +214,7 @@ def pearson_weights(
     entity: str,
     group: str,
     mode: str = "truncated",
-    hot_threshold: int = 1000,
+    hot_threshold: int = 3000,
     focus: DataFrame | None = None,
 ) -> DataFrame:
     """Non-zero Pearson weights of entity pairs over shared groups.
@@ -240,14 +240,14 @@ def both_orientations(pairs: DataFrame, a: str, b: str, left: str, right: str, v
     return one.unionByName(two)
 
 
-def user_pearson(train: DataFrame, mode: str = "truncated", hot_threshold: int = 1000) -> DataFrame:
+def user_pearson(train: DataFrame, mode: str = "truncated", hot_threshold: int = 3000) -> DataFrame:
     """Non-zero Pearson weights of user pairs over co-rated items (user_a < user_b)."""
     return pearson_weights(train, "user_id", "item_id", mode, hot_threshold).select(
         F.col("entity_a").alias("user_a"), F.col("entity_b").alias("user_b"), "n_common", "weight"
     )
 
 
-def item_pearson(train: DataFrame, mode: str = "truncated", hot_threshold: int = 1000) -> DataFrame:
+def item_pearson(train: DataFrame, mode: str = "truncated", hot_threshold: int = 3000) -> DataFrame:
     """Non-zero Pearson weights of item pairs over common raters (item_a < item_b)."""
     return pearson_weights(train, "item_id", "user_id", mode, hot_threshold).select(
         F.col("entity_a").alias("item_a"), F.col("entity_b").alias("item_b"), "n_common", "weight"

@@ -19,9 +19,10 @@ from revlens.sources.readers import read_holdout, read_ratings
 from revlens.sources.sinks import write_accuracy_report, write_triples
 
 # Groups (items for user pairs, users for item pairs) rated more often than
-# this are treated as hot by the pair computation: they are never
-# self-joined (see revlens.operators.pairs).
-HOT_GROUP_THRESHOLD = 1000
+# this are treated as hot by the pair computation and never self-joined (see
+# revlens.operators.pairs). A group of degree d emits about d^2 / 2 pair rows
+# into one task, so 3000 caps that at roughly 4.5 million rows per group.
+HOT_GROUP_THRESHOLD = 3000
 
 
 # --- training split and statistics -------------------------------------------------
