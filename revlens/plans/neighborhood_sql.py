@@ -1,4 +1,4 @@
-"""Reference SQL for the rating-prediction jobs, over the tables ratings and
+"""SQL statements of the rating-prediction results, over the tables ratings and
 rating_holdout. Each constant is a complete query; shared steps are written
 once as common table expressions and combined below."""
 

@@ -29,7 +29,7 @@ def _as_dict(df):
     return {tuple(r["items"]): r["support"] for r in df.collect()}
 
 
-def reference_itemsets(baskets, support):
+def python_itemsets(baskets, support):
     """Level-wise count in plain Python: the frequent sets of ``baskets``."""
     result = {}
     level = {(i,) for b in baskets for i in b}
@@ -96,7 +96,7 @@ def test_user_baskets_match_python_count(spark, sf):
     for r in df.collect():
         baskets.setdefault(r.reviewer_id, set()).add(r.asin)
     support = I.support_from_fraction(len(baskets), J.USER_BASKET_SUPPORT)
-    expected = reference_itemsets(list(baskets.values()), support)
+    expected = python_itemsets(list(baskets.values()), support)
     got = J.frequent_itemsets_user_baskets(spark, sf_dir(sf))
     assert _as_dict(got) == expected
     assert all(r["size"] == len(r["items"]) for r in got.collect())
