@@ -29,13 +29,6 @@ def set_pairs(df: DataFrame, entity_col: str, token_col: str) -> DataFrame:
     )
 
 
-def entity_sets(pairs: DataFrame) -> DataFrame:
-    """Per entity: its sorted token array and its size."""
-    return pairs.groupBy("entity").agg(
-        F.array_sort(F.collect_list("token")).alias("tokens"), F.count(F.lit(1)).alias("size")
-    )
-
-
 def _score(measure: str, common, size_a, size_b):
     if measure == "jaccard":
         return common / (size_a + size_b - common)
@@ -44,22 +37,47 @@ def _score(measure: str, common, size_a, size_b):
     raise ValueError(f"unknown measure {measure!r}; use 'jaccard' or 'cosine'")
 
 
-def verify_pairs(candidates: DataFrame, sets: DataFrame, threshold: float, measure: str) -> DataFrame:
+def entity_sizes(pairs: DataFrame) -> DataFrame:
+    """Per entity: the size of its token set."""
+    return pairs.groupBy("entity").agg(F.count(F.lit(1)).alias("size"))
+
+
+def verify_pairs(candidates: DataFrame, pairs: DataFrame, threshold: float, measure: str) -> DataFrame:
     """Exact score of candidate pairs (entity_a < entity_b); keep score >= threshold.
 
-    Columns: entity_a, entity_b, similarity, n_common.
+    The shared tokens are counted by joins rather than by intersecting whole
+    token arrays: each candidate is expanded over the tokens of its smaller
+    set and probed against the larger set on (entity, token). No row ever
+    holds a whole set, so an entity with a huge set costs rows spread over
+    tasks, not one huge value. Columns: entity_a, entity_b, similarity,
+    n_common.
     """
-    a = sets.select(F.col("entity").alias("entity_a"), F.col("tokens").alias("ta"), F.col("size").alias("na"))
-    b = sets.select(F.col("entity").alias("entity_b"), F.col("tokens").alias("tb"), F.col("size").alias("nb"))
-    scored = (
-        candidates.join(a, "entity_a")
-        .join(b, "entity_b")
-        .withColumn("n_common", F.size(F.array_intersect("ta", "tb")).cast("long"))
-        .withColumn("similarity", _score(measure, F.col("n_common"), F.col("na"), F.col("nb")))
+    sizes = entity_sizes(pairs)
+    sized = (
+        candidates.select("entity_a", "entity_b")
+        .distinct()
+        .join(sizes.select(F.col("entity").alias("entity_a"), F.col("size").alias("na")), "entity_a")
+        .join(sizes.select(F.col("entity").alias("entity_b"), F.col("size").alias("nb")), "entity_b")
+    )
+    a_smaller = F.col("na") <= F.col("nb")
+    probe = sized.select(
+        "entity_a",
+        "entity_b",
+        "na",
+        "nb",
+        F.when(a_smaller, F.col("entity_a")).otherwise(F.col("entity_b")).alias("_small"),
+        F.when(a_smaller, F.col("entity_b")).otherwise(F.col("entity_a")).alias("_big"),
     )
-    return scored.where((F.col("n_common") > 0) & (F.col("similarity") >= threshold)).select(
-        "entity_a", "entity_b", "similarity", "n_common"
+    small_tokens = pairs.select(F.col("entity").alias("_small"), "token")
+    big_tokens = pairs.select(F.col("entity").alias("_big"), "token")
+    common = (
+        probe.join(small_tokens, "_small")
+        .join(big_tokens, ["_big", "token"], "left_semi")
+        .groupBy("entity_a", "entity_b", "na", "nb")
+        .agg(F.count(F.lit(1)).alias("n_common"))
     )
+    scored = common.withColumn("similarity", _score(measure, F.col("n_common"), F.col("na"), F.col("nb")))
+    return scored.where(F.col("similarity") >= threshold).select("entity_a", "entity_b", "similarity", "n_common")
 
 
 def _min_overlap_fraction(threshold: float, measure: str) -> float:
@@ -75,21 +93,25 @@ def exact_similar_pairs(pairs: DataFrame, threshold: float = 0.5, measure: str =
     t^2 for cosine): two sets scoring >= t must share one of those prefix
     tokens. Joining on prefix tokens keeps frequent tokens (a product reviewed
     by a third of all users) out of the self-join at useful thresholds, and a
-    size filter discards pairs whose sizes alone rule them out. Candidates are
-    then scored exactly.
+    size filter discards pairs whose sizes alone rule them out. Each entity's
+    tokens are numbered by a window partitioned by entity, whose buffer
+    spills to disk, so no set is held as one value. Candidates are then
+    scored exactly.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")
     frac = _min_overlap_fraction(threshold, measure)
     freq = pairs.groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
-    ranked = pairs.join(freq, "token")
-    ordered = ranked.groupBy("entity").agg(
-        F.array_sort(F.collect_list(F.struct("freq", "token"))).alias("_ord"), F.count(F.lit(1)).alias("size")
-    )
+    sizes = entity_sizes(pairs)
+    position = F.row_number().over(Window.partitionBy("entity").orderBy("freq", "token"))
     prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(frac) - F.lit(1e-9)) + 1
-    prefixes = ordered.select(
-        "entity", "size", F.explode(F.slice(F.col("_ord"), 1, prefix_len.cast("int"))).alias("_p")
-    ).select("entity", "size", F.col("_p.token").alias("token"))
+    prefixes = (
+        pairs.join(freq, "token")
+        .join(sizes, "entity")
+        .withColumn("_pos", position)
+        .where(F.col("_pos") <= prefix_len)
+        .select("entity", "size", "token")
+    )
     left = prefixes.select(F.col("entity").alias("entity_a"), F.col("size").alias("na"), "token")
     right = prefixes.select(F.col("entity").alias("entity_b"), F.col("size").alias("nb"), "token")
     size_ok = (F.col("nb") >= F.col("na") * F.lit(frac) - F.lit(1e-9)) & (F.col("na") >= F.col("nb") * F.lit(frac) - F.lit(1e-9))
@@ -99,7 +121,7 @@ def exact_similar_pairs(pairs: DataFrame, threshold: float = 0.5, measure: str =
         .select("entity_a", "entity_b")
         .distinct()
     )
-    return verify_pairs(candidates, entity_sets(pairs), threshold, measure)
+    return verify_pairs(candidates, pairs, threshold, measure)
 
 
 # --- min-hash banding ------------------------------------------------------------------
@@ -163,7 +185,7 @@ def jaccard_lsh_pairs(pairs: DataFrame, threshold: float = 0.5, bands: int = 20,
     """
     sigs = materialize(minhash_signatures(pairs, bands * rows, seed))
     candidates = lsh_candidate_pairs(sigs, bands, rows)
-    return verify_pairs(candidates, entity_sets(pairs), threshold, "jaccard")
+    return verify_pairs(candidates, pairs, threshold, "jaccard")
 
 
 def expected_minhash_recall(similarity: float, bands: int = 20, rows: int = 6) -> float:
@@ -268,7 +290,7 @@ def cosine_lsh_pairs(
     candidates = near.select(
         F.least("e1", "e2").alias("entity_a"), F.greatest("e1", "e2").alias("entity_b")
     ).distinct()
-    return verify_pairs(candidates, entity_sets(pairs), threshold, "cosine")
+    return verify_pairs(candidates, pairs, threshold, "cosine")
 
 
 def recall_row(spark, threshold: float, exact: DataFrame, found: DataFrame) -> DataFrame:
