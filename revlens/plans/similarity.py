@@ -238,3 +238,8 @@ def item_cf_cosine_lsh_prediction(spark: SparkSession, data_dir: str) -> DataFra
     train, holdout = load_training(spark, data_dir)
     similar = materialize(_items(S.cosine_lsh_pairs(_training_sets(train))))
     return _restricted_item_cf(train, holdout, similar)[1]
+
+
+def item_cf_cosine_lsh_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error histogram and RMSE of item-based prediction restricted to cosine-search pairs."""
+    return evaluate_predictions(read_holdout(spark, data_dir), item_cf_cosine_lsh_prediction(spark, data_dir))

@@ -112,3 +112,10 @@ def test_similar_pairs_reader_keeps_64_bit_ids(spark, scratch_dir):
 
     got = sorted(tuple(r) for r in read_similar_pairs(spark, path).collect())
     assert got == [(3, 9007199254740993), (16777216, 16777217)]
+
+
+def test_cosine_restricted_accuracy_report(spark):
+    rows = J.item_cf_cosine_lsh_accuracy(spark, sf_dir("sf0.001")).collect()
+    assert [r.bucket for r in rows] == [">=0 and <1", ">=1 and <2", ">=2 and <3", ">=3 and <4", ">=4"]
+    assert sum(r.n for r in rows) == rows[0].scored > 0
+    assert rows[0].rmse is not None and rows[0].rmse >= 0
