@@ -1,7 +1,6 @@
 """Similarity joins: hand-built sets, SQL for the exact joins, laws for LSH."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from revlens.operators import similarity as S
 from revlens.plans import similarity as J

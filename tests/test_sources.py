@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from revlens.operators.evaluate import error_histogram, rmse, score_predictions
 from revlens.operators.prepare import decode_ids, dense_index, distinct_ids
