@@ -8,6 +8,7 @@ can read it; the library never falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,22 +32,28 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and job outputs.
 
-    Raises when the session names none: the caller (or the cluster) must
-    choose shared storage explicitly.
+    Uses the session's checkpoint folder (``spark.checkpoint.dir`` or one set
+    with ``setCheckpointDir``). When none is set and the master is
+    ``local[...]`` - a single machine, where a local folder is visible to
+    every executor thread - a fresh folder is created. On a cluster without a
+    setting it raises: only shared storage may hold checkpoints there.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, object store) before running revlens jobs"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(HDFS, object store) before running revlens jobs"
+            )
+        root = tempfile.mkdtemp(prefix="revlens-checkpoints-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
