@@ -217,3 +217,50 @@ def global_mean_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFra
     holdout = read_holdout(spark, data_dir)
     raw = P.raw_training_rows(read_ratings(spark, data_dir), holdout)
     return evaluate_predictions(holdout, N.predict_global_mean(raw, holdout))
+
+
+def user_cf_topk_sweep(spark: SparkSession, data_dir: str, max_k: int = 10) -> DataFrame:
+    """Accuracy of user-based prediction (truncated means) for every neighbourhood
+    size k = 1..max_k: one row per k with the scored count and RMSE.
+
+    Neighbours are ranked once; each ranked neighbour row is fanned out to
+    every k >= its rank, so a single grouped aggregate yields the sums for all
+    k at once.
+    """
+    from revlens.functions.columns import trunc_div
+
+    train, holdout = load_training(spark, data_dir)
+    weights = _directed_weights(train, holdout, "user_id", "item_id", "truncated")
+    top = N.top_k_neighbors(N.user_neighbor_candidates(train, holdout, weights), k=max_k)
+    stats = P.user_means(train).select(
+        F.col("user_id").alias("neighbor"), F.col("n").alias("n_v"), F.col("total").alias("t_v")
+    )
+    loo = trunc_div(F.col("t_v") - F.col("r_n"), F.col("n_v")).cast("double")
+    sums = (
+        top.join(stats, "neighbor")
+        .withColumn("_term", F.col("weight") * (F.col("r_n") - loo))
+        .withColumn("k", F.explode(F.sequence(F.col("rank"), F.lit(max_k))))
+        .groupBy("user_id", "item_id", "k")
+        .agg(F.sum("_term").alias("_num"), F.sum(F.abs("weight")).alias("_den"))
+    )
+    means = P.user_means(train).select("user_id", F.col("mean_trunc").cast("double").alias("mean_u"))
+    targets = P.holdout_pairs(holdout).withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(max_k))))
+    preds = (
+        targets.join(sums, ["user_id", "item_id", "k"], "left")
+        .join(means, "user_id", "left")
+        .select(
+            "user_id",
+            "item_id",
+            "k",
+            (F.lit(3.0) + F.coalesce("mean_u", F.lit(0.0)) + F.coalesce(F.col("_num") / F.col("_den"), F.lit(0.0))).alias(
+                "prediction"
+            ),
+        )
+    )
+    truth = holdout.select("user_id", "item_id", "rating").distinct()
+    errors = truth.join(preds, ["user_id", "item_id"]).withColumn(
+        "e", F.abs(F.round(F.col("prediction"), 6) - F.col("rating"))
+    )
+    return errors.groupBy("k").agg(
+        F.count(F.lit(1)).alias("scored"), F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse")
+    )

@@ -127,3 +127,11 @@ def test_empty_accuracy_report(spark):
     preds = spark.createDataFrame([], "user_id long, item_id long, prediction double")
     rows = evaluate_predictions(holdout, preds).collect()
     assert len(rows) == 5 and all(r.n == 0 and r.scored == 0 and r.rmse is None for r in rows)
+
+
+def test_topk_sweep_matches_top3_accuracy(spark):
+    sweep = {r.k: (r.scored, r.rmse) for r in J.user_cf_topk_sweep(spark, sf_dir("sf0.001"), max_k=5).collect()}
+    assert sorted(sweep) == [1, 2, 3, 4, 5]
+    report = J.user_cf_accuracy(spark, sf_dir("sf0.001")).collect()[0]
+    assert sweep[3][0] == report.scored
+    assert sweep[3][1] == pytest.approx(report.rmse, abs=1e-12)
