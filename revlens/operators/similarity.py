@@ -53,11 +53,15 @@ def verify_pairs(candidates: DataFrame, pairs: DataFrame, threshold: float, meas
     n_common.
     """
     sizes = entity_sizes(pairs)
+    frac = _min_overlap_fraction(threshold, measure)
+    # A score >= threshold needs min(|A|, |B|) >= frac * max(|A|, |B|): an
+    # exact size filter that drops hopeless candidates before any expansion.
     sized = (
         candidates.select("entity_a", "entity_b")
         .distinct()
         .join(sizes.select(F.col("entity").alias("entity_a"), F.col("size").alias("na")), "entity_a")
         .join(sizes.select(F.col("entity").alias("entity_b"), F.col("size").alias("nb")), "entity_b")
+        .where(F.least("na", "nb") >= F.lit(frac) * F.greatest("na", "nb") - F.lit(1e-9))
     )
     a_smaller = F.col("na") <= F.col("nb")
     probe = sized.select(
