@@ -135,3 +135,39 @@ def test_topk_sweep_matches_top3_accuracy(spark):
     report = J.user_cf_accuracy(spark, sf_dir("sf0.001")).collect()[0]
     assert sweep[3][0] == report.scored
     assert sweep[3][1] == pytest.approx(report.rmse, abs=1e-12)
+
+
+def test_leave_one_out_divides_by_n_and_truncates(spark):
+    # Centred ratings: user 1 has two ratings of +2; user 2 has -1 and -2.
+    train = P.center_ratings(
+        spark.createDataFrame([(1, 10, 5), (1, 20, 5), (2, 10, 2), (2, 30, 1)], "user_id long, item_id long, rating int")
+    )
+    got = {(r.user_id, r.item_id): (r.loo_trunc, r.loo_exact) for r in P.leave_one_out_means(train).collect()}
+    assert got[(1, 10)] == (1, 2.0)
+    assert got[(2, 10)] == (-1, -2.0)  # (-3 - -1) div 2 = -1, exact -2 / 1
+    assert got[(2, 30)] == (0, -1.0)  # (-3 - -2) div 2 = 0 (toward zero)
+    means = {r.user_id: (r.mean_trunc, r.mean_exact) for r in P.user_means(train).collect()}
+    assert means[2] == (-1, -1.5)
+
+
+def test_cold_pairs_and_duplicate_test_rows(spark, scratch_dir):
+    ratings = spark.createDataFrame(
+        [(1, 10, 4, 1), (1, 20, 3, 1), (2, 10, 5, 1), (3, 30, 2, 1)], "user_id long, item_id long, rating int, ts long"
+    )
+    # User 3's only rating is held out, so user 3 and item 30 are unseen in
+    # training; user 2's only rating is held out as well.
+    holdout = spark.createDataFrame(
+        [(3, 30, 2), (1, 30, 5), (9, 10, 4), (2, 10, 5), (2, 10, 5)], "user_id long, item_id long, rating int"
+    )
+    ratings.write.parquet(f"{scratch_dir}/ratings.parquet")
+    holdout.write.parquet(f"{scratch_dir}/rating_holdout.parquet")
+    cold = {(r.user_id, r.item_id): (r.user_seen, r.item_seen) for r in J.holdout_cold_pairs(spark, scratch_dir).collect()}
+    assert cold == {
+        (3, 30): (False, False),
+        (1, 30): (True, False),
+        (9, 10): (False, True),
+        (2, 10): (False, True),
+    }
+    report = J.baseline_user_mean_accuracy(spark, scratch_dir).collect()
+    # Four distinct holdout rows; the repeated (2, 10, 5) row counts once.
+    assert report[0].scored == 4
