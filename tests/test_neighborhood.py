@@ -171,3 +171,21 @@ def test_cold_pairs_and_duplicate_test_rows(spark, scratch_dir):
     report = J.baseline_user_mean_accuracy(spark, scratch_dir).collect()
     # Four distinct holdout rows; the repeated (2, 10, 5) row counts once.
     assert report[0].scored == 4
+
+
+def test_top_k_tie_break(spark):
+    cands = spark.createDataFrame(
+        [
+            (1, 50, 7, 0.9, 1),
+            (1, 50, 9, 0.5000000000001, 1),
+            (1, 50, 3, 0.5, 1),
+            (1, 50, 5, 0.5, 1),
+            (1, 50, 8, 0.0, 1),
+            (1, 50, 2, -0.2, 1),
+            (2, 60, 4, -0.3, 1),
+        ],
+        "user_id long, item_id long, neighbor long, weight double, r_n int",
+    )
+    got = {(r.user_id, r.item_id, r["rank"]): r.neighbor for r in N.top_k_neighbors(cands).collect()}
+    # 0.5 and 0.5000000000001 tie at 9 places, so ids 3 and 5 come before 9.
+    assert got == {(1, 50, 1): 7, (1, 50, 2): 3, (1, 50, 3): 5, (2, 60, 1): 4}
