@@ -1,58 +1,24 @@
-"""Session settings and shared working folders.
+"""Shared working folders of a session.
 
 Jobs that cut lineage or publish intermediate tables write below the folder the
-cluster names in ``spark.checkpoint.dir``. That folder must be on shared
-storage (HDFS, object store, NFS) so that every executor and a restarted driver
-can read it; the library never falls back to a machine-local temporary folder.
+cluster names in ``spark.checkpoint.dir``, or below ``spark.sql.warehouse.dir``
+where that is unset. Both are shared storage, so every executor and a
+restarted driver can read what was written there.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings the jobs are designed for: adaptive execution re-plans joins at run
-# time (broadcast only when the measured side is small), splits skewed join
-# partitions and coalesces small shuffle partitions.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.localShuffleReader.enabled": "true",
-    "spark.sql.optimizer.windowGroupLimitThreshold": "1000",
-}
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL options above on an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs.
-
-    Uses the session's checkpoint folder (``spark.checkpoint.dir`` or one set
-    with ``setCheckpointDir``). When none is set and the master is
-    ``local[...]`` - a single machine, where a local folder is visible to
-    every executor thread - a fresh folder is created. On a cluster without a
-    setting it raises: only shared storage may hold checkpoints there.
-    """
+    """The shared folder for checkpoints and job outputs, without a trailing slash."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder "
-                "(HDFS, object store) before running revlens jobs"
-            )
-        root = tempfile.mkdtemp(prefix="revlens-checkpoints-")
-    sc.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", f"{warehouse}/revlens-checkpoints"))
     return sc.getCheckpointDir().rstrip("/")
 
 
