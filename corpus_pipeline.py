@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.contamination import find_benchmark_text
 from revlens.llm.near_duplicates import near_duplicate_groups
+from revlens.llm.pieces import encode_pieces
 from revlens.llm.queries import contaminated, quality_model, table
 from revlens.llm.secrets import redact, secret_spans
 from revlens.session import new_work_path
@@ -41,11 +42,17 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Add the SentencePiece ids of every text."""
+    return docs.withColumn("token_ids", encode_pieces(F.col("text")))
+
+
 STAGES = [
     ("quality", keep_good),
     ("near_duplicates", keep_first_copies),
     ("decontamination", keep_uncontaminated),
     ("secrets", redact_secrets),
+    ("encoding", encode),
 ]
 
 

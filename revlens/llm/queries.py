@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.contamination import find_benchmark_text
+from revlens.llm.language_model import score_texts
 from revlens.llm.near_duplicates import near_duplicate_groups
+from revlens.llm.neighbours import nearest_neighbours
+from revlens.llm.pieces import decode_pieces, encode_pieces
 from revlens.llm.quality import fit_quality
 from revlens.llm.secrets import joined, secret_spans
 from revlens.llm.sharding import shard_by_bytes
+from revlens.llm.token_files import read_token_files, write_token_files
+from revlens.llm.web_archives import read_packages, write_packages
+from revlens.session import new_work_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,3 +108,37 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all pages in web archives and read every record back by ranges."""
+    pages = table(spark, data_dir, "pages")
+    packages = write_packages(pages, new_work_path(spark, "packages"), date="2024-01-01T00:00:00Z")
+    records = read_packages(packages, with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, among all others."""
+    return nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents into binary token files and read their places and checksums back."""
+    folder = new_work_path(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_files(table(spark, data_dir, "documents"), folder, tokenizer, end_id=2)
+    return read_token_files(spark, folder, with_ids=False)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives its text back."""
+    encoded = table(spark, data_dir, "documents").select("doc_id", "text", encode_pieces(F.col("text")).alias("ids"))
+    same = decode_pieces(F.col("ids")) == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), same.alias("round_trip"), "ids")
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a language model that never saw the held-out seventh."""
+    scored = score_texts(table(spark, data_dir, "documents"), id_fold(7) != 2)
+    return scored.withColumn("held_out", id_fold(7) == 2)

@@ -1,0 +1,34 @@
+"""Token ids of words, remembered within a task's process.
+
+A tokenizer that never merges across word boundaries encodes every word the
+same way wherever it stands, so a text is encoded by looking its words up.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+#: Words kept; about 200 MB. A full cache starts anew and costs only time.
+CAPACITY = 1 << 20
+
+
+class WordCache(dict):
+    """Maps words to packed token ids; ``encode`` computes those of new words, in order."""
+
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]]) -> None:
+        super().__init__()
+        self.encode = encode
+
+    def learn(self, words: Iterable[bytes]) -> None:
+        """Make sure that all these words are known."""
+        new = list(set(words).difference(self))
+        if new:
+            self.update(zip(new, self.encode(new), strict=True))
+
+    def text(self, words: list[bytes]) -> bytes:
+        """Packed token ids of known words in this order."""
+        return b"".join(map(self.__getitem__, words))
+
+    def trim(self) -> None:
+        if len(self) > CAPACITY:
+            self.clear()
