@@ -21,7 +21,7 @@ class WordCache(dict):
 
     def learn(self, words: Iterable[bytes]) -> None:
         """Make sure that all these words are known."""
-        new = list(set(words).difference(self))
+        new = [word for word in set(words) if word not in self]
         if new:
             self.update(zip(new, self.encode(new), strict=True))
 
