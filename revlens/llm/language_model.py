@@ -28,7 +28,7 @@ from xxhash import xxh64_intdigest
 from revlens.llm.arrays import Numbering, offsets, sum_per_item
 from revlens.session import new_work_path
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 ENDINGS = 1 << 16
 END = b"\n"  # closes every text; no word holds a line feed
 SWEEPS = 3
@@ -62,13 +62,13 @@ class Block:
         learned = np.repeat(training, np.diff(bounds)).astype(np.float64)
         return cls(words, pairs, np.bincount(pair_of, learned).astype(np.int64), pair_of, bounds)
 
-    def parts(self, buckets: int) -> Iterator[tuple[slice, slice]]:
-        """Slices of words and pairs that fall into each bucket, a range of hashes."""
+    def parts(self, buckets: int) -> Iterator[tuple[int, slice, slice]]:
+        """Slices of words and pairs for each bucket, a range of hashes, that has any."""
         edges = [(b << 64) // buckets for b in range(1, buckets)]
         words = [0, *np.searchsorted(self.words, np.array(edges, np.uint64)).tolist(), len(self.words)]
         pairs = np.searchsorted(self.pairs, np.array(words) * ENDINGS).tolist()
-        for b in range(buckets):
-            yield slice(words[b], words[b + 1]), slice(pairs[b], pairs[b + 1])
+        for b in np.flatnonzero(np.diff(words)).tolist():
+            yield b, slice(words[b], words[b + 1]), slice(pairs[b], pairs[b + 1])
 
 
 @dataclass
@@ -182,7 +182,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     def ask(table: pa.Table) -> pa.Table:
         block, asked = block_of(table), []
-        for bucket, (words, pairs) in enumerate(block.parts(blocks)):
+        for bucket, words, pairs in block.parts(blocks):
             word, ending = np.divmod(block.pairs[pairs], ENDINGS)
             asked.append(
                 {

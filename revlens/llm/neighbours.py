@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens.session import materialize
 
-TABLES = 10
+TABLES = 12
 PROBES = 8
 #: Vectors of one bucket that are compared with queries at once.
 BLOCK = 4096
@@ -109,7 +109,7 @@ def nearest_neighbours(
     """The k nearest other vectors of every query row, by Euclidean distance.
 
     Returns query_id, rank (from 1), vec_id and score, ties to the smaller id.
-    Every vector is stored under its nearest signed axis in each of ten
+    Every vector is stored under its nearest signed axis in each of twelve
     rotations; a query looks under its eight nearest. Candidates are compared
     exactly. A query that finds fewer than k is compared with all vectors.
 
