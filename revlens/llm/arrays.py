@@ -15,9 +15,9 @@ def raw_texts(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.to_pylist()]
 
 
-def offsets(lengths: Iterable[int]) -> np.ndarray:
+def offsets(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     """Start of every item in the concatenation, and the total length at the end."""
-    sizes = np.fromiter(lengths, np.int64)
+    sizes = lengths if isinstance(lengths, np.ndarray) else np.fromiter(lengths, np.int64)
     return np.concatenate([[0], np.cumsum(sizes)])
 
 

@@ -20,19 +20,20 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from revlens.llm.arrays import offsets, raw_texts
 from revlens.llm.contamination import suffix_array
-from revlens.llm.word_cache import WordCache
+from revlens.llm.word_table import PORTION, WordTable, portions
 
 SPACE = "▁"  # stands for a space inside pieces
 #: Text that pieces never cross the borders of: spaces lead a word, a line feed stands alone.
 WORD = re.compile(rb" *[^ \n]+|\n| +")
 NEVER = np.iinfo(np.int32).max
-INDEXED = 1 << 20  # characters indexed at once
+INDEXED = 1 << 18  # characters indexed at once
 
 
 class Pieces:
@@ -134,8 +135,8 @@ class Pieces:
             high = np.where(open_ & ~before, middle, high)
         return low
 
-    def encode(self, words: list[bytes]) -> Iterator[bytes]:
-        """Packed ids of words, indexed together in portions of bounded length."""
+    def encode(self, words: list[bytes]) -> Iterator[list[int]]:
+        """Ids of words, indexed together in portions of bounded length."""
         portion: list[str] = []
         size = 0
         for word in words:
@@ -147,7 +148,7 @@ class Pieces:
         if portion:
             yield from self._encode_portion(portion)
 
-    def _encode_portion(self, words: list[str]) -> Iterator[bytes]:
+    def _encode_portion(self, words: list[str]) -> Iterator[list[int]]:
         joined = "\0".join(["", *words]).encode("utf-32-le", "surrogatepass")
         text = np.frombuffer(joined, "<u4").astype(np.int64) + 1
         starts = offsets(len(word) + 1 for word in words)[:-1]
@@ -196,14 +197,14 @@ class Pieces:
                 else:
                     found.append(token)
                 stop = begin
-            yield np.array(found[::-1], "<i4").tobytes()
+            yield found[::-1]
 
 
 @lru_cache(maxsize=2)
-def vocabulary(path: str) -> tuple[Pieces, WordCache]:
-    """The pieces of a model file and the process's cache of encoded words."""
+def vocabulary(path: str) -> tuple[Pieces, WordTable]:
+    """The pieces of a model file and the process's table of encoded words."""
     pieces = Pieces(path)
-    return pieces, WordCache(pieces.encode)
+    return pieces, WordTable(pieces.encode)
 
 
 def model_file(path: str | None) -> str:
@@ -219,14 +220,14 @@ def encode_pieces(text: Column, model_path: str | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _, cache = vocabulary(model_file(model_path))
+        _, table = vocabulary(model_file(model_path))
         for batch in batches:
-            cache.trim()
-            texts = [b" " + text if text else b"" for text in raw_texts(batch)]  # a leading space marks the first word
-            cache.learn({word for text in texts for word in set(WORD.findall(text))})
-            packed = [cache.text(WORD.findall(text)) for text in texts]
-            ids = pa.Array.from_buffers(pa.int32(), sum(map(len, packed)) // 4, [None, pa.py_buffer(b"".join(packed))])
-            yield pa.ListArray.from_arrays(pa.array(offsets(len(p) // 4 for p in packed), pa.int32()), ids)
+            found = []
+            for texts in portions(raw_texts(batch)):
+                # A leading space marks the first word of a text.
+                ids, bounds = table.ids([WORD.findall(b" " + text) if text else [] for text in texts])
+                found.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)))
+            yield pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
     return encode.asNondeterministic()(text.cast("binary"))
 
@@ -236,9 +237,15 @@ def decode_pieces(ids: Column, model_path: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        piece = vocabulary(model_file(model_path))[0].bytes_of.__getitem__
+        pieces = pa.array(vocabulary(model_file(model_path))[0].bytes_of, pa.binary())
         for batch in batches:
-            texts = (b"".join(map(piece, row or [])) for row in batch.to_pylist())
-            yield pa.array([text.removeprefix(b" ").decode("utf-8", "replace") for text in texts], pa.string())
+            filled = pc.fill_null(batch, []) if batch.null_count else batch
+            texts = []
+            for at in range(0, len(filled), PORTION):
+                rows = filled[at : at + PORTION]
+                spelled = pieces.take(rows.flatten())
+                texts.append(pc.binary_join(pa.ListArray.from_arrays(pc.subtract(rows.offsets, rows.offsets[0]), spelled), b""))
+            joined = [text.removeprefix(b" ").decode("utf-8", "replace") for part in texts for text in part.to_pylist()]
+            yield pa.array(joined, pa.string())
 
     return decode(ids)

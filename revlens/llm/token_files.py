@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from revlens.llm.arrays import raw_texts
 from revlens.llm.storage import open_storage
-from revlens.llm.word_cache import WordCache
+from revlens.llm.word_table import WordTable, portions
 from revlens.session import materialize
 
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
@@ -33,16 +33,16 @@ DOCUMENTS_AT_ONCE = 1000
 
 
 @lru_cache(maxsize=2)
-def word_ids(tokenizer_path: str, dtype: str) -> WordCache:
-    """The process's cache of words encoded by a tokenizers file."""
+def word_ids(tokenizer_path: str) -> WordTable:
+    """The process's table of words encoded by a tokenizers file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     tokenizer = Tokenizer.from_file(tokenizer_path)
 
-    def encode(words: list[bytes]) -> Iterator[bytes]:
-        found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        return (np.array(encoding.ids, dtype).tobytes() for encoding in found)
+    def encode(words: list[bytes]) -> Iterator[list[int]]:
+        texts = [word.decode("utf-8", "replace") for word in words]
+        return (found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
-    return WordCache(encode)
+    return WordTable(encode)
 
 
 def write_token_files(
@@ -65,24 +65,22 @@ def write_token_files(
     """
     largest = max(end_id, Tokenizer.from_file(tokenizer_path).get_vocab_size() - 1)
     dtype = "<u2" if largest < 1 << 16 else "<u4"
-    end = np.array([end_id], dtype).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = open_storage(folder)
         files.create_dir(path)
-        cache = word_ids(tokenizer_path, dtype)
+        table = word_ids(tokenizer_path)
         name, documents, tokens = uuid.uuid4().hex, 0, 0
         with files.open_output_stream(f"{path}/{name}.ids") as ids, files.open_output_stream(f"{path}/{name}.docs") as ends:
             for batch in batches:
-                cache.trim()
-                for doc_id, text in zip(batch["id"].to_pylist(), raw_texts(batch["text"]), strict=True):
-                    words = text.split()
-                    cache.learn(words)
-                    packed = cache.text(words) + end
-                    ids.write(packed)
-                    tokens += len(packed) // int(dtype[-1])
-                    ends.write(np.array([NO_ID if doc_id is None else doc_id, tokens], "<i8").tobytes())
-                    documents += 1
+                for rows in portions(list(zip(batch["id"].to_pylist(), raw_texts(batch["text"]), strict=True))):
+                    found, bounds = table.ids([text.split() for _, text in rows])
+                    ids.write(np.insert(found, bounds[1:], end_id).astype(dtype).tobytes())
+                    documents += len(rows)
+                    places = tokens + bounds[1:] + np.arange(1, len(rows) + 1)
+                    tokens = int(places[-1])
+                    numbers = np.array([NO_ID if doc_id is None else doc_id for doc_id, _ in rows])
+                    ends.write(np.column_stack([numbers, places]).astype("<i8").tobytes())
         if documents:
             part = TaskContext.get().partitionId()
             yield pa.RecordBatch.from_pylist([{"part": part, "name": name, "documents": documents, "tokens": tokens}])
