@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from revlens.session import materialize
 
 TABLES = 12
-PROBES = 8
+PROBES = 12
 #: Vectors of one bucket that are compared with queries at once.
 BLOCK = 4096
 SEED = 5
@@ -110,7 +110,7 @@ def nearest_neighbours(
 
     Returns query_id, rank (from 1), vec_id and score, ties to the smaller id.
     Every vector is stored under its nearest signed axis in each of twelve
-    rotations; a query looks under its eight nearest. Candidates are compared
+    rotations; a query looks under its twelve nearest. Candidates are compared
     exactly. A query that finds fewer than k is compared with all vectors.
 
     Vectors that are null, all zero, of another length than most, or hold a
