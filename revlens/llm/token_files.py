@@ -15,6 +15,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,19 +31,54 @@ from revlens.session import materialize
 
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 DOCUMENTS_AT_ONCE = 1000
+TOGETHER = 64  # words encoded as one text
 
 
-@lru_cache(maxsize=2)
-def word_ids(tokenizer_path: str) -> WordTable:
-    """The process's table of words encoded by a tokenizers file."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-    tokenizer = Tokenizer.from_file(tokenizer_path)
+class WordEncoder:
+    """Encodes words with a tokenizers file, many at a time.
+
+    Letters, alone or before a comma or full stop, are known to make one or
+    two words of the vocabulary. Such words are encoded as one text, which is
+    cut again where tokens end a word; all others are encoded on their own.
+    """
+
+    def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
+        self.tokenizer = Tokenizer.from_file(path)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.marks_ends = bool(suffix)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
 
-    def encode(words: list[bytes]) -> Iterator[list[int]]:
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def parts(self, word: str) -> int:
+        """Words of the vocabulary that this one makes, or 0 where that isn't certain."""
+        return 1 if word.isalpha() else 2 * (word[-1] in ",." and word[:-1].isalpha())
+
+    def __call__(self, words: list[bytes]) -> list[list[int]]:
         texts = [word.decode("utf-8", "replace") for word in words]
-        return (found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        if not self.marks_ends:
+            return self.ids(texts)
+        parts = np.array([self.parts(text) for text in texts], np.int64)
+        plain = [text for text, n in zip(texts, parts, strict=True) if n]
+        joined = self.ids([" ".join(plain[at : at + TOGETHER]) for at in range(0, len(plain), TOGETHER)])
+        flat = list(chain.from_iterable(joined))
+        ends = np.flatnonzero(self.ends_word[flat]) + 1 if flat else np.zeros(0, np.int64)
+        last = np.cumsum(parts[parts > 0])
+        if len(ends) != (last[-1] if len(last) else 0):  # letters that the tokenizer rewrites
+            return self.ids(texts)
+        cuts = [0, *ends[last - 1].tolist()]
+        together = (flat[a:b] for a, b in pairwise(cuts))
+        alone = iter(self.ids([text for text, n in zip(texts, parts, strict=True) if not n]))
+        return [next(together if n else alone) for n in parts]
+
 
-    return WordTable(encode)
+@lru_cache(maxsize=2)
+def word_ids(tokenizer_path: str) -> WordTable:
+    """The process's table of words encoded by a tokenizers file."""
+    return WordTable(WordEncoder(tokenizer_path))
 
 
 def write_token_files(
