@@ -139,28 +139,15 @@ def assign_chunks(pairs: DataFrame, n_chunks: int) -> DataFrame:
     return pairs.withColumn("chunk", F.pmod(F.xxhash64("basket"), F.lit(n_chunks)).cast("int"))
 
 
-# Smallest per-chunk threshold SON may use. The local threshold is about
-# support / chunks; near 1 every subset of every basket becomes a local
-# candidate and pass one turns exponential, so the chunk count is lowered
-# until each chunk keeps at least this threshold.
-MIN_LOCAL_SUPPORT = 8
-
-
-def effective_chunks(support: int, n_chunks: int, min_local_support: int = MIN_LOCAL_SUPPORT) -> int:
-    """The chunk count actually used for a given support (at least 1)."""
-    return max(1, min(n_chunks, support // min_local_support))
-
-
-def son_candidates(pairs: DataFrame, support: int, n_chunks: int = 4, min_local_support: int = MIN_LOCAL_SUPPORT) -> DataFrame:
+def son_candidates(pairs: DataFrame, support: int, n_chunks: int = 2) -> DataFrame:
     """SON pass one: distinct itemsets that are locally frequent in some chunk.
 
     A chunk holding b of the B baskets uses the proportional threshold: an
-    itemset with local count c qualifies when c * B >= support * b. The chunk
-    count is reduced when needed so that this threshold stays at or above
-    ``min_local_support`` (see ``effective_chunks``). Columns: items, size.
+    itemset with local count c qualifies when c * B >= support * b. Many
+    chunks at a small support make that threshold, and the pass, useless: with
+    a threshold of 1 every subset of a basket qualifies. Columns: items, size.
     """
     _check_support(support)
-    n_chunks = effective_chunks(support, n_chunks, min_local_support)
     chunked = assign_chunks(pairs, n_chunks)
     total = count_baskets(pairs)
     sizes = chunked.groupBy("chunk").agg(F.countDistinct("basket").alias("_b"))
@@ -178,12 +165,12 @@ def son_candidates(pairs: DataFrame, support: int, n_chunks: int = 4, min_local_
     return materialize(out.distinct().select("items", F.size("items").alias("size")))
 
 
-def son_itemsets(pairs: DataFrame, support: int, n_chunks: int = 4, min_local_support: int = MIN_LOCAL_SUPPORT) -> DataFrame:
+def son_itemsets(pairs: DataFrame, support: int, n_chunks: int = 2) -> DataFrame:
     """Exact frequent itemsets by SON: pass one per chunk, pass two recounts.
 
     The result does not depend on ``n_chunks``.
     """
-    candidates = son_candidates(pairs, support, n_chunks, min_local_support)
+    candidates = son_candidates(pairs, support, n_chunks)
 
     def allowed(k: int) -> DataFrame:
         return candidates.where(F.col("size") == k).select("items")

@@ -57,9 +57,9 @@ def user_neighbor_candidates(train: DataFrame, holdout: DataFrame, weights: Data
     targets = holdout_pairs(holdout)
     raters = train.select("item_id", F.col("user_id").alias("neighbor"), F.col("r").alias("r_n"))
     return (
-        targets.join(raters, "item_id")
+        targets.join(weights, "user_id")
         .where(F.col("neighbor") != F.col("user_id"))
-        .join(weights, ["user_id", "neighbor"])
+        .join(raters, ["item_id", "neighbor"])  # never on the item alone, which may be very popular
     )
 
 

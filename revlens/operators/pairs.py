@@ -6,29 +6,19 @@ who rated both), the count n and the sums Sa, Sb, Saa, Sbb, Sab of their
 values over the shared groups. Pearson weights in either mean mode follow from
 these six additive sums in one pass.
 
-Skew. A plain self-join on the group key emits deg(g)^2 rows for a group g,
-so one group holding a third of all rows would put a quadratic number of rows
-into a single task. Groups are therefore split by degree:
-
-* cold groups (degree <= ``hot_threshold``) are self-joined; their cost is at
-  most ``hot_threshold`` rows per input row;
-* hot groups are never self-joined. A candidate pair's hot-group sums are
-  added by joining the pair to the first entity's hot rows (at most one per
-  hot group, and there are at most rows / hot_threshold hot groups) and then
-  to the second entity's row in the same group.
-* pairs that share no cold group need two or more shared hot groups to reach
-  n >= 2; they are found by joining entities on pairs of hot groups, with the
-  join key salted so that one popular pair of hot groups is spread over many
-  tasks. Every pair emitted there has n >= 2, so that join's output is part
-  of the answer rather than waste.
-
-The result is exact: every pair with n >= ``min_common`` (>= 2) is produced
-with its full sums.
+Skew. A self-join on the group key emits a row for every pair of entities in
+a group, most of them for the few popular groups, and most of those pairs
+share nothing else. Two entities that share two groups always meet in the less
+popular one, so the join leaves out row pairs where the group is the *last*
+(most popular) one of both entities. Every row carries its entity's last group
+and value; where both entities have the same last group, these are added to
+the pair's sums. There is one plan for groups of every size, and the result is
+exact: every pair with n >= ``min_common`` (>= 2) has its full sums.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.columns import trunc_div
@@ -37,29 +27,13 @@ from revlens.session import materialize
 _SUMS = ("n", "sa", "sb", "saa", "sbb", "sab")
 
 
-def _pairs_of_sorted(arr) -> F.Column:
-    """All (x, y) with x before y in a sorted array, as structs (g1, g2)."""
-    return F.flatten(
-        F.transform(
-            arr,
-            lambda x, i: F.transform(
-                F.slice(arr, i + 2, F.greatest(F.size(arr), F.lit(1))),
-                lambda y: F.struct(x.alias("g1"), y.alias("g2")),
-            ),
-        )
-    )
-
-
 def pair_moments(
     df: DataFrame,
     group_col: str,
     entity_col: str,
     value_col: str,
-    hot_threshold: int = 3000,
-    salt_buckets: int = 16,
     min_common: int = 2,
     focus: DataFrame | None = None,
-    num_partitions: int | None = None,
 ) -> DataFrame:
     """Sums over shared groups for entity pairs with n >= ``min_common``.
 
@@ -72,112 +46,44 @@ def pair_moments(
     """
     if min_common < 2:
         raise ValueError("min_common must be at least 2; pairs with one shared group carry no correlation")
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     x = df.select(
         F.col(group_col).alias("g"), F.col(entity_col).alias("e"), F.col(value_col).cast("long").alias("v")
     )
-    degree = x.groupBy("g").agg(F.count(F.lit(1)).alias("deg"))
-    hot_groups = degree.where(F.col("deg") > hot_threshold).select("g", F.lit(True).alias("hot"))
-    flagged = x.join(hot_groups, "g", "left")
-
-    hot_rows = flagged.where(F.col("hot")).select("g", "e", "v")
-    hot_lists = hot_rows.groupBy("e").agg(F.array_sort(F.collect_list("g")).alias("hg"))
-    has_hot = hot_lists.select("e", F.lit(True).alias("f"))
-    focus_ids = None
-    if focus is not None:
-        focus_ids = focus.select(F.col(focus.columns[0]).alias("e")).distinct()
-
-    def pair_condition():
-        if focus is None:
-            return F.col("ea") < F.col("eb")
-        return F.col("ea") != F.col("eb")
-
-    # Cold groups: a self-join on the group key, spread over ``parts`` tasks.
-    cold = (
-        flagged.where(F.col("hot").isNull())
-        .select("g", "e", "v")
-        .join(has_hot, "e", "left")
-        .repartition(parts, "g")
-    )
-    left = cold if focus_ids is None else cold.join(focus_ids, "e", "left_semi")
-    cold_rows = (
-        left.select("g", F.col("e").alias("ea"), F.col("v").alias("va"), F.col("f").alias("fa"))
-        .join(cold.select("g", F.col("e").alias("eb"), F.col("v").alias("vb"), F.col("f").alias("fb")), "g")
-        .where(pair_condition())
-        .select("ea", "eb", "va", "vb", "fa", "fb")
-    )
-
-    # Pairs sharing two or more hot groups, from a salted join on hot-group pairs.
-    group_pairs = hot_lists.where(F.size("hg") >= 2).select("e", F.explode(_pairs_of_sorted(F.col("hg"))).alias("gp"))
-    left_pairs = group_pairs if focus_ids is None else group_pairs.join(focus_ids, "e", "left_semi")
-    salted_left = left_pairs.select(
-        "gp", F.col("e").alias("ea"), F.pmod(F.xxhash64("e"), F.lit(salt_buckets)).alias("salt")
-    )
-    salted_right = group_pairs.select(
-        "gp",
-        F.col("e").alias("eb"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))).alias("salt"),
+    degree = x.groupBy("g").agg(F.count(F.lit(1)).alias("degree"))
+    last = F.max(F.struct("degree", "g", "v")).over(Window.partitionBy("e"))
+    rows = materialize(
+        x.join(degree, "g")
+        .withColumn("last", last)
+        .select("g", "e", "v", F.col("last.g").alias("lg"), F.col("last.v").alias("lv"))
     )
-    hot_pair_rows = (
-        salted_left.join(salted_right, ["gp", "salt"])
-        .where(pair_condition())
-        .select(
-            "ea",
-            "eb",
-            F.lit(None).cast("long").alias("va"),
-            F.lit(None).cast("long").alias("vb"),
-            F.lit(True).alias("fa"),
-            F.lit(True).alias("fb"),
-        )
-    )
-
-    cold_sums = materialize(
-        cold_rows.unionByName(hot_pair_rows)
-        .groupBy("ea", "eb")
-        .agg(
-            F.count("va").alias("n"),
-            F.coalesce(F.sum("va"), F.lit(0)).alias("sa"),
-            F.coalesce(F.sum("vb"), F.lit(0)).alias("sb"),
-            F.coalesce(F.sum(F.col("va") * F.col("va")), F.lit(0)).alias("saa"),
-            F.coalesce(F.sum(F.col("vb") * F.col("vb")), F.lit(0)).alias("sbb"),
-            F.coalesce(F.sum(F.col("va") * F.col("vb")), F.lit(0)).alias("sab"),
-            F.coalesce(F.max("fa") & F.max("fb"), F.lit(False)).alias("both_hot"),
-        )
-    )
-    # The candidate table is the expensive, pair-sized step; it is written
-    # once to the checkpoint folder so both branches below read it and a lost
-    # executor does not recompute the expansion.
-
-    # Pairs where both entities rated hot groups get the hot-group sums added:
-    # each such pair meets a's hot rows (at most one per hot group), then b's
-    # value in the same group. Both joins are plain equi-joins on entity keys.
-    plain = cold_sums.where(~F.col("both_hot")).select(
-        F.col("ea").alias("entity_a"), F.col("eb").alias("entity_b"), *_SUMS
-    )
-    needs_hot = cold_sums.where(F.col("both_hot")).drop("both_hot")
-    hot_a = hot_rows.select(F.col("e").alias("ea"), "g", F.col("v").alias("ha"))
-    hot_b = hot_rows.select(F.col("e").alias("eb"), "g", F.col("v").alias("hb"))
-    hot_sums = (
-        needs_hot.select("ea", "eb")
-        .join(hot_a, "ea")
-        .join(hot_b, ["eb", "g"])
-        .groupBy("ea", "eb")
+    mine = rows
+    if focus is not None:
+        mine = rows.join(focus.select(F.col(focus.columns[0]).alias("e")).distinct(), "e", "left_semi")
+    first = mine.select("g", *(F.col(c).alias(f"{c}_a") for c in ("e", "v", "lg", "lv")))
+    second = rows.select("g", *(F.col(c).alias(f"{c}_b") for c in ("e", "v", "lg", "lv")))
+    in_last_a, in_last_b = F.col("g") == F.col("lg_a"), F.col("g") == F.col("lg_b")
+    met = first.where(~in_last_a).join(second, "g").unionByName(first.where(in_last_a).join(second.where(~in_last_b), "g"))
+
+    va, vb = F.col("v_a"), F.col("v_b")
+    same_last = F.col("lg_a") == F.col("lg_b")
+    sums = (
+        met.where(F.col("e_a") != F.col("e_b") if focus is not None else F.col("e_a") < F.col("e_b"))
+        .groupBy(F.col("e_a").alias("entity_a"), F.col("e_b").alias("entity_b"))
         .agg(
-            F.count(F.lit(1)).alias("h_n"),
-            F.sum("ha").alias("h_sa"),
-            F.sum("hb").alias("h_sb"),
-            F.sum(F.col("ha") * F.col("ha")).alias("h_saa"),
-            F.sum(F.col("hb") * F.col("hb")).alias("h_sbb"),
-            F.sum(F.col("ha") * F.col("hb")).alias("h_sab"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum(va).alias("sa"),
+            F.sum(vb).alias("sb"),
+            F.sum(va * va).alias("saa"),
+            F.sum(vb * vb).alias("sbb"),
+            F.sum(va * vb).alias("sab"),
+            F.max(F.when(same_last, F.col("lv_a"))).alias("la"),
+            F.max(F.when(same_last, F.col("lv_b"))).alias("lb"),
         )
     )
-    enriched = needs_hot.join(hot_sums, ["ea", "eb"], "left").select(
-        F.col("ea").alias("entity_a"),
-        F.col("eb").alias("entity_b"),
-        *[(F.col(s) + F.coalesce(F.col(f"h_{s}"), F.lit(0))).cast("long").alias(s) for s in _SUMS],
-    )
-    return plain.unionByName(enriched).where(F.col("n") >= min_common)
+    la, lb = F.col("la"), F.col("lb")
+    shared = {"n": F.lit(1), "sa": la, "sb": lb, "saa": la * la, "sbb": lb * lb, "sab": la * lb}
+    full = [(F.col(name) + F.when(la.isNotNull(), more).otherwise(0)).cast("long").alias(name) for name, more in shared.items()]
+    return sums.select("entity_a", "entity_b", *full).where(F.col("n") >= min_common)
 
 
 def pearson_from_moments(m: DataFrame, mode: str = "truncated") -> DataFrame:
@@ -206,6 +112,7 @@ def pearson_from_moments(m: DataFrame, mode: str = "truncated") -> DataFrame:
     else:
         raise ValueError(f"unknown mean mode {mode!r}; use 'truncated' or 'exact'")
     weight = F.when(num == 0, F.lit(0.0)).otherwise(num / (F.sqrt(da) * F.sqrt(db)))
+    weight = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), weight))  # rounding can pass the ends
     return m.withColumn("weight", weight)
 
 
@@ -214,7 +121,6 @@ def pearson_weights(
     entity: str,
     group: str,
     mode: str = "truncated",
-    hot_threshold: int = 3000,
     focus: DataFrame | None = None,
 ) -> DataFrame:
     """Non-zero Pearson weights of entity pairs over shared groups.
@@ -223,7 +129,7 @@ def pearson_weights(
     other entity). Columns: entity_a, entity_b, n_common, weight.
     """
     m = pair_moments(
-        train, group_col=group, entity_col=entity, value_col="r", hot_threshold=hot_threshold, focus=focus
+        train, group_col=group, entity_col=entity, value_col="r", focus=focus
     )
     return (
         pearson_from_moments(m, mode)
@@ -240,15 +146,15 @@ def both_orientations(pairs: DataFrame, a: str, b: str, left: str, right: str, v
     return one.unionByName(two)
 
 
-def user_pearson(train: DataFrame, mode: str = "truncated", hot_threshold: int = 3000) -> DataFrame:
+def user_pearson(train: DataFrame, mode: str = "truncated") -> DataFrame:
     """Non-zero Pearson weights of user pairs over co-rated items (user_a < user_b)."""
-    return pearson_weights(train, "user_id", "item_id", mode, hot_threshold).select(
+    return pearson_weights(train, "user_id", "item_id", mode).select(
         F.col("entity_a").alias("user_a"), F.col("entity_b").alias("user_b"), "n_common", "weight"
     )
 
 
-def item_pearson(train: DataFrame, mode: str = "truncated", hot_threshold: int = 3000) -> DataFrame:
+def item_pearson(train: DataFrame, mode: str = "truncated") -> DataFrame:
     """Non-zero Pearson weights of item pairs over common raters (item_a < item_b)."""
-    return pearson_weights(train, "item_id", "user_id", mode, hot_threshold).select(
+    return pearson_weights(train, "item_id", "user_id", mode).select(
         F.col("entity_a").alias("item_a"), F.col("entity_b").alias("item_b"), "n_common", "weight"
     )

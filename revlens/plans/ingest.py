@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.plans.common import output_dir
 from revlens.sources import ingest as G
-from revlens.sources.readers import read_holdout, read_product_meta, read_ratings, read_reviews
+from revlens.sources.readers import read_holdout, read_json_records, read_product_meta, read_ratings, read_ratings_csv, read_reviews
+from revlens.sources.schemas import PRODUCT_META_SCHEMA, REVIEWS_SCHEMA
 
 INGEST_REVIEWS_SQL = """
 SELECT * FROM reviews
@@ -47,13 +48,37 @@ def ingest_product_meta(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def ingest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_id: str = "0") -> DataFrame:
+def ingest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Latest valid rating per (user, item), upserted into the ratings table."""
     base = output_dir(spark, out_dir, "ratings")
-    return G.ingest_ratings(read_ratings(spark, data_dir), f"{base}/table", f"{base}/quarantine", batch_id)
+    return G.ingest_ratings(read_ratings(spark, data_dir), f"{base}/table", f"{base}/quarantine")
 
 
 def ingest_rating_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct valid test ratings; invalid rows quarantined."""
     base = output_dir(spark, out_dir, "rating_holdout")
     return G.ingest_rating_holdout(read_holdout(spark, data_dir), f"{base}/table", f"{base}/quarantine")
+
+
+# --- raw files ---------------------------------------------------------------------------
+
+
+def load_reviews_json(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Add review records from JSON-lines files to the review table."""
+    return G.ingest_reviews(read_json_records(spark, path, REVIEWS_SCHEMA), f"{out_dir}/table", f"{out_dir}/quarantine")
+
+
+def load_product_meta_json(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Add product metadata from JSON-lines files to the metadata table."""
+    meta = read_json_records(spark, path, PRODUCT_META_SCHEMA)
+    return G.ingest_product_meta(meta, f"{out_dir}/table", f"{out_dir}/quarantine", f"{out_dir}/conflicts")
+
+
+def load_ratings_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Add ratings from CSV files with a header to the latest-rating table."""
+    return G.ingest_ratings(read_ratings_csv(spark, path), f"{out_dir}/table", f"{out_dir}/quarantine")
+
+
+def load_rating_holdout_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Add test ratings from three-column CSV files to the table of test ratings."""
+    return G.ingest_rating_holdout(read_ratings_csv(spark, path, with_ts=False), f"{out_dir}/table", f"{out_dir}/quarantine")

@@ -14,6 +14,7 @@ from revlens.operators import itemsets as I
 from revlens.operators.prepare import build_baskets
 from revlens.operators.summaries import valid_brand_products
 from revlens.plans.common import output_dir, publish
+from revlens.session import materialize
 from revlens.sources.readers import read_product_meta, read_ratings, read_reviews
 from revlens.sources.sinks import write_itemset_report
 
@@ -21,7 +22,7 @@ USER_BASKET_SUPPORT = 0.005
 PRODUCT_BASKET_SUPPORT = 0.01
 RATED_ITEMS_SUPPORT = 0.005
 BRAND_BASKET_SUPPORT = 0.01
-SON_CHUNKS = 4
+SON_CHUNKS = 2
 
 USER_BASKETS_SQL = """
 SELECT reviewer_id, list_sort(list(DISTINCT asin)) AS items, count(DISTINCT asin) AS n_items
@@ -57,22 +58,27 @@ WHERE EXISTS (SELECT 1 FROM f2 r WHERE r.item_a = p.item_b AND r.item_b = q.item
 """
 
 
+def _stored(rows: DataFrame, basket: str, item: str) -> DataFrame:
+    """Distinct (basket, item) rows, computed once for all passes over them."""
+    return materialize(I.basket_items(rows, basket, item))
+
+
 def _reviewer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.basket_items(read_reviews(spark, data_dir), "reviewer_id", "asin")
+    return _stored(read_reviews(spark, data_dir), "reviewer_id", "asin")
 
 
 def _product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.basket_items(read_reviews(spark, data_dir), "asin", "reviewer_id")
+    return _stored(read_reviews(spark, data_dir), "asin", "reviewer_id")
 
 
 def _brand_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     reviewed = read_reviews(spark, data_dir).select("reviewer_id", "asin").distinct()
     brands = valid_brand_products(read_product_meta(spark, data_dir)).distinct()
-    return I.basket_items(reviewed.join(brands, "asin"), "reviewer_id", "brand")
+    return _stored(reviewed.join(brands, "asin"), "reviewer_id", "brand")
 
 
 def _rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.basket_items(read_ratings(spark, data_dir), "user_id", "item_id")
+    return _stored(read_ratings(spark, data_dir), "user_id", "item_id")
 
 
 def _support(pairs: DataFrame, fraction: float, support: int | None) -> int:
@@ -128,28 +134,28 @@ def apriori_candidates_size3(spark: SparkSession, data_dir: str, support: int |
 # --- complete mining ---------------------------------------------------------------------
 
 
-def frequent_itemsets_user_baskets(spark: SparkSession, data_dir: str, support: int | None = None, chunks: int = SON_CHUNKS) -> DataFrame:
-    """All frequent product sets over reviewer baskets (SON, exact supports)."""
+def frequent_itemsets_user_baskets(spark: SparkSession, data_dir: str, support: int | None = None) -> DataFrame:
+    """All frequent product sets over reviewer baskets with exact supports."""
     pairs = _reviewer_pairs(spark, data_dir)
-    return I.son_itemsets(pairs, _support(pairs, USER_BASKET_SUPPORT, support), chunks)
+    return I.apriori_itemsets(pairs, _support(pairs, USER_BASKET_SUPPORT, support))
 
 
-def frequent_itemsets_product_baskets(spark: SparkSession, data_dir: str, support: int | None = None, chunks: int = SON_CHUNKS) -> DataFrame:
-    """All frequent reviewer sets over product baskets (SON, exact supports)."""
+def frequent_itemsets_product_baskets(spark: SparkSession, data_dir: str, support: int | None = None) -> DataFrame:
+    """All frequent reviewer sets over product baskets with exact supports."""
     pairs = _product_pairs(spark, data_dir)
-    return I.son_itemsets(pairs, _support(pairs, PRODUCT_BASKET_SUPPORT, support), chunks)
+    return I.apriori_itemsets(pairs, _support(pairs, PRODUCT_BASKET_SUPPORT, support))
 
 
-def frequent_itemsets_rated_items(spark: SparkSession, data_dir: str, support: int | None = None, chunks: int = SON_CHUNKS) -> DataFrame:
+def frequent_itemsets_rated_items(spark: SparkSession, data_dir: str, support: int | None = None) -> DataFrame:
     """All frequent sets of item numbers rated by the same users."""
     pairs = _rating_pairs(spark, data_dir)
-    return I.son_itemsets(pairs, _support(pairs, RATED_ITEMS_SUPPORT, support), chunks)
+    return I.apriori_itemsets(pairs, _support(pairs, RATED_ITEMS_SUPPORT, support))
 
 
-def frequent_brand_itemsets(spark: SparkSession, data_dir: str, support: int | None = None, chunks: int = SON_CHUNKS) -> DataFrame:
+def frequent_brand_itemsets(spark: SparkSession, data_dir: str, support: int | None = None) -> DataFrame:
     """Frequent sets of brands reviewed by the same reviewer."""
     pairs = _brand_pairs(spark, data_dir)
-    return I.son_itemsets(pairs, _support(pairs, BRAND_BASKET_SUPPORT, support), chunks)
+    return I.apriori_itemsets(pairs, _support(pairs, BRAND_BASKET_SUPPORT, support))
 
 
 def son_chunk_candidates(spark: SparkSession, data_dir: str, support: int | None = None, chunks: int = SON_CHUNKS) -> DataFrame:

@@ -18,11 +18,6 @@ from revlens.plans.common import load_training, output_dir, publish
 from revlens.sources.readers import read_holdout, read_ratings
 from revlens.sources.sinks import write_accuracy_report, write_triples
 
-# Groups (items for user pairs, users for item pairs) rated more often than
-# this are treated as hot by the pair computation and never self-joined (see
-# revlens.operators.pairs). A group of degree d emits about d^2 / 2 pair rows
-# into one task, so 3000 caps that at roughly 4.5 million rows per group.
-HOT_GROUP_THRESHOLD = 3000
 
 
 # --- training split and statistics -------------------------------------------------
@@ -80,13 +75,13 @@ def holdout_cold_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _user_weights(train: DataFrame, mode: str = "truncated") -> DataFrame:
-    return pearson_weights(train, entity="user_id", group="item_id", mode=mode, hot_threshold=HOT_GROUP_THRESHOLD).select(
+    return pearson_weights(train, entity="user_id", group="item_id", mode=mode).select(
         F.col("entity_a").alias("user_a"), F.col("entity_b").alias("user_b"), "n_common", "weight"
     )
 
 
 def _item_weights(train: DataFrame, mode: str = "truncated") -> DataFrame:
-    return pearson_weights(train, entity="item_id", group="user_id", mode=mode, hot_threshold=HOT_GROUP_THRESHOLD).select(
+    return pearson_weights(train, entity="item_id", group="user_id", mode=mode).select(
         F.col("entity_a").alias("item_a"), F.col("entity_b").alias("item_b"), "n_common", "weight"
     )
 
@@ -120,7 +115,7 @@ def _directed_weights(train: DataFrame, holdout: DataFrame, entity: str, group:
     """
     focus = holdout.select(entity).distinct()
     weights = pearson_weights(
-        train, entity=entity, group=group, mode=mode, hot_threshold=HOT_GROUP_THRESHOLD, focus=focus
+        train, entity=entity, group=group, mode=mode, focus=focus
     )
     return publish(
         weights.select(F.col("entity_a").alias(entity), F.col("entity_b").alias("neighbor"), "weight")
@@ -164,7 +159,7 @@ def item_cf_predictions(spark: SparkSession, data_dir: str, mode: str = "truncat
 
 def write_prediction_outputs(spark: SparkSession, predictions: DataFrame, holdout: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     """Publish predictions as 'user, item, prediction' lines plus the accuracy report."""
-    result = publish(predictions)
+    result = publish(predictions.orderBy("user_id", "item_id"))
     base = output_dir(spark, out_dir, name)
     write_triples(result, f"{base}/predictions", ("user_id", "item_id", "prediction"))
     write_accuracy_report(evaluate_predictions(holdout, result), f"{base}/accuracy")

@@ -12,7 +12,7 @@ from revlens.operators import similarity as S
 from revlens.operators.evaluate import evaluate_predictions
 from revlens.operators.pairs import pearson_weights
 from revlens.plans.common import load_training, output_dir, publish
-from revlens.plans.neighborhood import HOT_GROUP_THRESHOLD, write_prediction_outputs
+from revlens.plans.neighborhood import write_prediction_outputs
 from revlens.plans.neighborhood_sql import (
     ACCURACY_SELECT,
     ITEM_WEIGHT_CTES,
@@ -151,7 +151,7 @@ def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_lsh_similar_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Item pairs with Jaccard >= 0.5 found by min-hash banding; written as text triples."""
-    result = publish(_items(S.jaccard_lsh_pairs(_rated_sets(spark, data_dir))))
+    result = publish(_items(S.jaccard_lsh_pairs(_rated_sets(spark, data_dir))).orderBy("item_a", "item_b"))
     write_triples(result, output_dir(spark, out_dir, "jaccard_lsh_items"), ("item_a", "item_b", "similarity"))
     return result
 
@@ -163,7 +163,7 @@ def jaccard_lsh_similar_products(spark: SparkSession, data_dir: str) -> DataFram
 
 def cosine_lsh_similar_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Item pairs with cosine >= 0.5 found by the permuted hyperplane search; written as triples."""
-    result = publish(_items(S.cosine_lsh_pairs(_rated_sets(spark, data_dir))))
+    result = publish(_items(S.cosine_lsh_pairs(_rated_sets(spark, data_dir))).orderBy("item_a", "item_b"))
     write_triples(result, output_dir(spark, out_dir, "cosine_lsh_items"), ("item_a", "item_b", "similarity"))
     return result
 
@@ -187,7 +187,7 @@ def cosine_lsh_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _restricted_item_cf(train: DataFrame, holdout: DataFrame, similar: DataFrame) -> tuple[DataFrame, DataFrame]:
     focus = holdout.select("item_id").distinct()
-    weights = pearson_weights(train, "item_id", "user_id", hot_threshold=HOT_GROUP_THRESHOLD, focus=focus).select(
+    weights = pearson_weights(train, "item_id", "user_id", focus=focus).select(
         F.col("entity_a").alias("item_id"), F.col("entity_b").alias("neighbor"), "weight"
     )
     top = N.top_k_neighbors(N.item_neighbor_candidates(train, holdout, weights, similar))

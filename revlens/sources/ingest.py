@@ -19,8 +19,24 @@ from revlens.operators.prepare import latest_ratings
 from revlens.sources.schemas import PRODUCT_META_SCHEMA
 
 
-def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def batch_name(df: DataFrame) -> str:
+    """A name that depends only on a batch's rows, in any order.
+
+    Loading the same batch again replaces it, and loading another one adds to
+    the table.
+    """
+    rows, total = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"rows{rows}-{total or 0}"
+
+
+def _write(df: DataFrame, path: str, batch: str) -> None:
+    """Store a batch in its own partition of a table."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch}")
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """All batches of a table."""
+    return spark.read.parquet(path).drop("batch")
 
 
 # --- reviews ------------------------------------------------------------------------------
@@ -33,7 +49,7 @@ def split_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     within [1, 5]. The first failing check names the reason: 'bad_asin', then
     'bad_overall'. Nothing is trimmed, recased or deduplicated.
     """
-    bad_asin = F.col("asin").isNull() | (F.trim(F.col("asin")) == "")
+    bad_asin = F.col("asin").isNull() | ~F.col("asin").rlike(r"(?U)\S")
     bad_overall = F.col("overall").isNull() | ~F.col("overall").between(1.0, 5.0) | F.isnan("overall")
     reason = F.when(bad_asin, F.lit("bad_asin")).when(bad_overall, F.lit("bad_overall"))
     tagged = reviews.withColumn("reason", reason)
@@ -43,36 +59,40 @@ def split_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_reviews(reviews: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Write usable reviews and the quarantine; returns the review table."""
     usable, rejected = split_reviews(reviews)
-    _write(usable, table_path)
-    _write(rejected, quarantine_path)
-    return reviews.sparkSession.read.parquet(table_path)
+    batch = batch_name(reviews)
+    _write(usable, table_path, batch)
+    _write(rejected, quarantine_path, batch)
+    return _read(reviews.sparkSession, table_path)
 
 
 # --- product metadata --------------------------------------------------------------------
 
 
-def split_product_meta(meta: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(distinct usable rows, rows without asin, asins with conflicting rows).
+def split_product_meta(meta: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(distinct usable rows, rows without asin).
 
     Exact repeats - equal in every column, nested lists and struct fields
-    included, nulls equal to nulls - collapse to one row. The conflict report
-    lists each asin with more than one distinct row and that row count.
+    included, nulls equal to nulls - collapse to one row.
     """
     cols = [f.name for f in PRODUCT_META_SCHEMA.fields]
     missing = F.col("asin").isNull() | (F.col("asin") == "")
-    usable = meta.where(~missing).select(*cols).distinct()
-    rejected = meta.where(missing).withColumn("reason", F.lit("bad_asin"))
-    conflicts = usable.groupBy("asin").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
-    return usable, rejected, conflicts
+    return meta.where(~missing).select(*cols).distinct(), meta.where(missing).withColumn("reason", F.lit("bad_asin"))
 
 
 def ingest_product_meta(meta: DataFrame, table_path: str, quarantine_path: str, conflicts_path: str) -> DataFrame:
-    usable, rejected, conflicts = split_product_meta(meta)
-    _write(usable, table_path)
-    _write(rejected, quarantine_path)
-    spark = meta.sparkSession
-    _write(spark.read.parquet(table_path).groupBy("asin").agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1"), conflicts_path)
-    return spark.read.parquet(table_path)
+    """Store distinct metadata rows and a report of asins whose rows disagree.
+
+    The report lists each asin with more than one distinct row in the whole
+    table and that row count.
+    """
+    spark, batch = meta.sparkSession, batch_name(meta)
+    usable, rejected = split_product_meta(meta)
+    _write(usable, table_path, batch)
+    _write(rejected, quarantine_path, batch)
+    table = _read(spark, table_path).distinct()
+    conflicts = table.groupBy("asin").agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1")
+    conflicts.write.mode("overwrite").parquet(conflicts_path)
+    return table
 
 
 # --- ratings ------------------------------------------------------------------------------
@@ -87,11 +107,17 @@ def _valid_rating_row(cols) -> F.Column:
 
 
 def split_ratings(ratings: DataFrame, with_ts: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejected rows with ``reason``): every field present and rating in 1..5."""
+    """(valid rows, rejected rows with ``reason``): every field present and rating in 1..5.
+
+    Lines that a reader marked as malformed, with their text in ``raw_line``,
+    are rejected too and keep it.
+    """
     cols = ["user_id", "item_id", "rating"] + (["ts"] if with_ts else [])
     ok = _valid_rating_row(cols)
-    tagged = ratings.select(*cols).withColumn("reason", F.when(~ok | ok.isNull(), F.lit("invalid_row")))
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+    raw = F.col("raw_line") if "raw_line" in ratings.columns else F.lit(None).cast("string")
+    reason = F.when(raw.isNotNull(), "malformed_line").when(~ok | ok.isNull(), "invalid_row")
+    tagged = ratings.select(*cols, raw.alias("raw_line")).withColumn("reason", reason)
+    return tagged.where(F.col("reason").isNull()).drop("reason", "raw_line"), tagged.where(F.col("reason").isNotNull())
 
 
 def upsert_ratings(batch: DataFrame, table_path: str, batch_id: str) -> None:
@@ -115,17 +141,19 @@ def compact_ratings(spark: SparkSession, table_path: str, snapshot_path: str) ->
     return read_latest_ratings(spark, snapshot_path)
 
 
-def ingest_ratings(ratings: DataFrame, table_path: str, quarantine_path: str, batch_id: str) -> DataFrame:
+def ingest_ratings(ratings: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Validate a ratings batch, quarantine bad rows, upsert the rest."""
+    batch = batch_name(ratings)
     valid, rejected = split_ratings(ratings, with_ts=True)
-    rejected.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch={batch_id}")
-    upsert_ratings(valid, table_path, batch_id)
+    _write(rejected, quarantine_path, batch)
+    upsert_ratings(valid, table_path, batch)
     return read_latest_ratings(ratings.sparkSession, table_path)
 
 
 def ingest_rating_holdout(holdout: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Validate test ratings, quarantine bad rows, store distinct valid rows."""
     valid, rejected = split_ratings(holdout, with_ts=False)
-    _write(valid.distinct(), table_path)
-    _write(rejected, quarantine_path)
-    return holdout.sparkSession.read.parquet(table_path)
+    batch = batch_name(holdout)
+    _write(valid.distinct(), table_path, batch)
+    _write(rejected, quarantine_path, batch)
+    return _read(holdout.sparkSession, table_path).distinct()

@@ -51,15 +51,16 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType) -> Dat
     return spark.read.schema(schema).json(path)
 
 
-def read_ratings_csv(spark: SparkSession, path: str, with_ts: bool = True, mode: str = "FAILFAST") -> DataFrame:
+def read_ratings_csv(spark: SparkSession, path: str, with_ts: bool = True) -> DataFrame:
     """Scan a ratings CSV with a header: four columns for training files
     (user, item, rating, ts) or three for test files (user, item, rating).
 
-    ``mode`` is Spark's CSV parse mode; FAILFAST raises on a malformed line,
-    PERMISSIVE turns it into nulls so that ingestion can quarantine it.
+    Lines with missing, extra or unreadable fields keep their text in
+    ``raw_line``, which is null for good lines.
     """
-    schema = RATINGS_SCHEMA if with_ts else HOLDOUT_SCHEMA
-    return spark.read.schema(schema).option("header", True).option("mode", mode).csv(path)
+    fields = (RATINGS_SCHEMA if with_ts else HOLDOUT_SCHEMA).fields
+    schema = StructType([*fields, StructField("raw_line", StringType())])
+    return spark.read.schema(schema).option("header", True).option("columnNameOfCorruptRecord", "raw_line").csv(path)
 
 
 def read_interactions_csv(spark: SparkSession, path: str, user_col: str = "user", item_col: str = "item") -> DataFrame:
@@ -94,5 +95,3 @@ def read_similar_pairs(spark: SparkSession, path: str) -> DataFrame:
         .distinct()
     )
 
-
-TEXT_SCHEMA = StructType([StructField("value", StringType())])

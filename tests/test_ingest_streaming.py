@@ -35,7 +35,7 @@ def test_review_quarantine_reasons_and_idempotence(spark, scratch_dir):
     # Made-up review rows covering each rejection reason.
     rows = [
         ("A1", "B000000001", None, None, "ok", 5.0, None, 1, "01 1, 2020"),
-        ("A2", "  ", None, None, "blank asin", 4.0, None, 1, "01 1, 2020"),
+        ("A2", " \t", None, None, "blank asin", 4.0, None, 1, "01 1, 2020"),
         ("A3", None, None, None, "null asin", None, None, 1, "01 1, 2020"),
         ("A4", "B000000002", None, None, "no stars", None, None, 1, "01 1, 2020"),
         ("A5", "B000000002", None, None, "too many", 6.0, None, 1, "01 1, 2020"),
@@ -50,6 +50,19 @@ def test_review_quarantine_reasons_and_idempotence(spark, scratch_dir):
     assert first == again == 2
 
 
+def test_later_deliveries_add_to_the_table(spark, scratch_dir):
+    """Two folders, in either order and one of them twice, give the table of a single load."""
+    ratings = spark.read.parquet(f"{sf_dir('sf0.001')}/ratings.parquet")
+    expected = sorted(map(tuple, latest_ratings(ratings).collect()))
+    for part in (0, 1):
+        ratings.where(F.col("user_id") % 2 == part).write.parquet(f"{scratch_dir}/in{part}/ratings.parquet")
+    for order in ((0, 1, 0), (1, 0)):
+        out = f"{scratch_dir}/out{len(order)}"
+        for part in order:
+            table = J.ingest_ratings(spark, f"{scratch_dir}/in{part}", out)
+        assert sorted(map(tuple, table.collect())) == expected
+
+
 def test_ratings_merge_law(spark, scratch_dir):
     ratings = spark.read.parquet(f"{sf_dir('sf0.001')}/ratings.parquet")
     expected = sorted(map(tuple, latest_ratings(ratings).collect()))
@@ -65,14 +78,15 @@ def test_ratings_merge_law(spark, scratch_dir):
 
 
 def test_ratings_csv_with_bad_lines(spark, scratch_dir):
-    path = f"{scratch_dir}/ratings.csv"
-    os.makedirs(path)
-    # Made-up lines: a good row, a re-rating, a malformed line, a bad rating.
-    with open(f"{path}/part-0.csv", "w") as fh:
-        fh.write("user_id,item_id,rating,ts\n1,10,4,100\n1,10,2,200\nnot,a,row\n2,10,9,100\n")
-    loaded = read_ratings_csv(spark, path, mode="PERMISSIVE")
+    # Made-up lines: two good rows, then a non-number, an extra field, a missing field and a bad rating.
+    bad = ["not,a,row,1", "1,10,4,100,extra", "1,10,4", "2,10,9,100"]
+    with open(f"{scratch_dir}/ratings.csv", "w") as fh:
+        fh.write("\n".join(["user_id,item_id,rating,ts", "1,10,4,100", "1,10,2,200", *bad]) + "\n")
+    loaded = read_ratings_csv(spark, f"{scratch_dir}/ratings.csv")
     valid, rejected = G.split_ratings(loaded)
-    assert rejected.count() == 2
+    assert {r.raw_line for r in rejected.collect()} == {*bad[:3], None}
+    assert rejected.count() == 4
+    assert [tuple(r) for r in J.load_ratings_csv(spark, f"{scratch_dir}/ratings.csv", f"{scratch_dir}/out").collect()] == [(1, 10, 2, 200)]
     assert [tuple(r) for r in latest_ratings(valid).collect()] == [(1, 10, 2, 200)]
     with pytest.raises(Exception):
         read_ratings_csv(spark, path).collect()

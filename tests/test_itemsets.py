@@ -78,13 +78,13 @@ def test_supports_case1(spark):
 def test_son_equals_apriori_for_any_chunking(spark, chunks):
     pairs = I.basket_items(spark.read.parquet(f"{sf_dir('sf0.01')}/ratings.parquet"), "user_id", "item_id")
     expected = _as_dict(I.apriori_itemsets(pairs, 40))
-    got = _as_dict(I.son_itemsets(pairs, 40, n_chunks=chunks, min_local_support=2))
+    got = _as_dict(I.son_itemsets(pairs, 40, n_chunks=chunks))
     assert got == expected and len(expected) > 0
 
 
 def test_son_candidates_cover_frequent_sets(spark):
     pairs = I.basket_items(spark.read.parquet(f"{sf_dir('sf0.01')}/ratings.parquet"), "user_id", "item_id")
-    cands = {tuple(r["items"]) for r in I.son_candidates(pairs, 40, n_chunks=4, min_local_support=2).collect()}
+    cands = {tuple(r["items"]) for r in I.son_candidates(pairs, 40, n_chunks=4).collect()}
     frequent = set(_as_dict(I.apriori_itemsets(pairs, 40)))
     assert frequent <= cands
 

@@ -1,5 +1,7 @@
 """Neighbourhood jobs against SQL, and the operators on a small hand-made matrix."""
 
+from itertools import combinations
+
 import pytest
 
 from revlens.operators import neighborhood as N
@@ -63,34 +65,42 @@ def _small(spark):
     return P.training_ratings(ratings, holdout), holdout
 
 
-@pytest.mark.parametrize("threshold", [1, 1000])
-def test_weights_on_small_matrix(spark, threshold):
+def test_weights_on_small_matrix(spark):
     train, _ = _small(spark)
-    w = {(r.entity_a, r.entity_b): r.weight for r in pearson_weights(train, "user_id", "item_id", hot_threshold=threshold).collect()}
+    w = {(r.entity_a, r.entity_b): r.weight for r in pearson_weights(train, "user_id", "item_id").collect()}
     assert w[(1, 2)] == pytest.approx(0.632456, abs=1e-6)
     assert w[(1, 3)] == pytest.approx(0.5, abs=1e-6)
     assert (1, 4) not in w and (1, 6) not in w
     assert w[(1, 5)] == pytest.approx(-0.784465, abs=1e-6)
-    ex = {(r.entity_a, r.entity_b): r.weight for r in pearson_weights(train, "user_id", "item_id", mode="exact", hot_threshold=threshold).collect()}
+    ex = {(r.entity_a, r.entity_b): r.weight for r in pearson_weights(train, "user_id", "item_id", mode="exact").collect()}
     assert ex[(1, 2)] == pytest.approx(0.852803, abs=1e-6)
     assert ex[(1, 5)] == pytest.approx(-0.792118, abs=1e-6)
 
 
-def test_hot_split_is_exact(spark):
-    """Every threshold, from all-hot to all-cold, gives the same pairs and sums."""
+def test_pair_sums_equal_brute_force(spark):
+    """Every pair with two or more shared groups, with its full sums and weights within [-1, 1]."""
     from revlens.operators.pairs import pair_moments
 
     train = P.training_ratings(
         spark.read.parquet(f"{sf_dir('sf0.001')}/ratings.parquet"),
         spark.read.parquet(f"{sf_dir('sf0.001')}/rating_holdout.parquet"),
     )
-    base = sorted(map(tuple, pair_moments(train, "item_id", "user_id", "r", hot_threshold=10**9).collect()))
-    for t in (1, 3, 20):
-        assert sorted(map(tuple, pair_moments(train, "item_id", "user_id", "r", hot_threshold=t, salt_buckets=3).collect())) == base
+    raters = {}
+    for row in train.collect():
+        raters.setdefault(row.item_id, []).append((row.user_id, row.r))
+    sums = {}
+    for rows in raters.values():
+        for (a, x), (b, y) in combinations(sorted(rows), 2):
+            old = sums.get((a, b), (0,) * 6)
+            sums[a, b] = tuple(s + v for s, v in zip(old, (1, x, y, x * x, y * y, x * y), strict=True))
+    base = sorted(map(tuple, pair_moments(train, "item_id", "user_id", "r").collect()))
+    assert base == sorted(pair + s for pair, s in sums.items() if s[0] > 1)
+    for mode in ("truncated", "exact"):
+        assert all(abs(r.weight) <= 1 for r in pearson_weights(train, "user_id", "item_id", mode=mode).collect())
     # Focus mode gives the same sums, as ordered pairs starting at a focus entity.
     focus = train.select("user_id").distinct().limit(40)
     ids = {r[0] for r in focus.collect()}
-    directed = sorted(map(tuple, pair_moments(train, "item_id", "user_id", "r", hot_threshold=3, focus=spark.createDataFrame([(i,) for i in ids], "user_id long")).collect()))
+    directed = sorted(map(tuple, pair_moments(train, "item_id", "user_id", "r", focus=spark.createDataFrame([(i,) for i in ids], "user_id long")).collect()))
     expected = []
     for a, b, n, sa, sb, saa, sbb, sab in base:
         if a in ids:
