@@ -117,14 +117,14 @@ def partition_sums(rows: DataFrame, sums: Callable[[np.ndarray, np.ndarray], np.
     return parts.treeReduce(np.add)
 
 
-def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "label") -> QualityModel:
-    """Fit the score on rows with a text and a label of 0 or 1; other labels are left out.
+def fit_quality(labelled: DataFrame, stats_col: str = "stats", label_col: str = "label") -> QualityModel:
+    """Fit the score on rows with text statistics and a label of 0 or 1; other labels are left out.
 
     All labelled rows count. Raises ValueError when there is none. The driver
     sees only sums of fixed size.
     """
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(
-        text_statistics(F.col(text_col)).alias("stats"), F.col(label_col).cast("double").alias("label")
+        F.col(stats_col).alias("stats"), F.col(label_col).cast("double").alias("label")
     )
     rows = materialize(rows)
     if rows.isEmpty():

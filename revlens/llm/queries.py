@@ -12,7 +12,7 @@ from revlens.llm.language_model import score_texts
 from revlens.llm.near_duplicates import near_duplicate_groups
 from revlens.llm.neighbours import nearest_neighbours
 from revlens.llm.pieces import decode_pieces, encode_pieces
-from revlens.llm.quality import fit_quality
+from revlens.llm.quality import fit_quality, text_statistics
 from revlens.llm.secrets import joined, secret_spans
 from revlens.llm.sharding import shard_by_bytes
 from revlens.llm.token_files import read_token_files, write_token_files
@@ -94,7 +94,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_model(docs: DataFrame, labels: DataFrame):
     """The quality score learned from the labelled documents outside the held-out third."""
     known = labels.select("doc_id", F.col("quality").alias("label"))
-    return fit_quality(docs.select("doc_id", "text").join(known, "doc_id").where(id_fold(3) != 1))
+    # Statistics come before the join, so that it moves a few numbers per document and no text.
+    stats = docs.where(id_fold(3) != 1).select("doc_id", text_statistics(F.col("text")).alias("stats"))
+    return fit_quality(stats.join(known, "doc_id"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from revlens.llm.contamination import find_benchmark_text
 from revlens.llm.language_model import score_texts
 from revlens.llm.near_duplicates import near_duplicate_groups
 from revlens.llm.neighbours import nearest_neighbours
-from revlens.llm.quality import fit_quality
+from revlens.llm.quality import fit_quality, text_statistics
 from revlens.llm.sharding import shard_by_bytes
 from revlens.llm.storage import open_storage
 
@@ -112,11 +112,12 @@ def test_quality_separates_held_out_texts(spark):
     good = [" ".join(rng.choices(WORDS, k=50)) + "." for _ in range(150)]
     bad = [" ".join(w + "###" for w in rng.choices(WORDS, k=50)) for _ in range(150)]
     rows = [(t, label) for label, texts in ((1, good), (0, bad)) for t in texts]
-    model = fit_quality(spark.createDataFrame(rows[::2] + [("odd", None)], "text string, label int"))
+    learned = spark.createDataFrame(rows[::2] + [("odd", None)], "text string, label int")
+    model = fit_quality(learned.withColumn("stats", text_statistics(F.col("text"))))
     scores = spark.createDataFrame([*rows[1::2], (None, None), ("", None)], "text string, label int").select("label", model.score(F.col("text")).alias("p"))
     assert all(0 <= r.p <= 1 and (r.label is None or (r.p > 0.5) == r.label) for r in scores.collect())
     with pytest.raises(ValueError):
-        fit_quality(spark.createDataFrame([], "text string, label int"))
+        fit_quality(spark.createDataFrame([], "stats array<double>, label int"))
 
 
 def test_token_files_round_trip(spark, scratch_dir):
