@@ -198,6 +198,78 @@ def apriori_candidates(frequent_pairs: DataFrame) -> DataFrame:
     )
 
 
+def given_supports(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Exact support of the given itemsets (column ``items``): items, size, support.
+
+    Items are sorted, and equal sets count once; a set that no basket holds has
+    support 0. Only the baskets of a set's rarest item are looked at, so a
+    popular item adds no work to the sets it belongs to.
+    """
+    sets = materialize(candidates.select(F.array_sort(F.array_distinct("items")).alias("items")).distinct())
+    popularity = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    members = sets.select("items", F.explode("items").alias("item")).join(popularity, "item", "left")
+    rarest = members.groupBy("items").agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "item")).getField("item").alias("item"))
+    reached = rarest.join(pairs, "item").select("basket", "items", F.explode("items").alias("item"))
+    held = reached.join(pairs, ["basket", "item"]).groupBy("items", "basket").agg(F.count(F.lit(1)).alias("n"))
+    supports = held.where(F.col("n") == F.size("items")).groupBy("items").agg(F.count(F.lit(1)).alias("support"))
+    return _with_size(sets.join(supports, "items", "left").fillna(0, "support"))
+
+
+def grown_sets(frequent: DataFrame, size: int) -> DataFrame:
+    """All sets of ``size`` items whose subsets of one item less are all in ``frequent``."""
+    head = F.slice("items", 1, size - 2)
+    first = frequent.select(head.alias("head"), F.element_at("items", -1).alias("a"))
+    pairs = first.join(first.withColumnRenamed("a", "b"), "head").where("a < b")
+    grown = pairs.select(F.concat("head", F.array("a", "b")).alias("items"))
+    if size == 2:
+        return grown
+    # The subsets without the last or the second last item are the two that were joined.
+    subsets = F.transform(F.sequence(F.lit(0), F.lit(size - 3)), lambda n: F.filter("items", lambda _, at: at != n))
+    checked = grown.select(F.col("items").alias("grown"), F.explode(subsets).alias("items")).join(frequent, "items")
+    return checked.groupBy(F.col("grown").alias("items")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == size - 2).drop("n")
+
+
+def candidate_supports(pairs: DataFrame, support: int) -> DataFrame:
+    """Every set that level-wise mining has to count: items, size, support and whether it is frequent.
+
+    These are the sets of two or more items all of whose smaller subsets are
+    frequent. At least ``support`` baskets hold each single item, which bounds
+    the number of items, and with it the pairs, by the mean basket size.
+    """
+    single = materialize(frequent_items(pairs, support).select("item"))
+    of_basket = F.array_sort(F.collect_list("item")).alias("fitems")
+    basket_arrays = materialize(pairs.join(single, "item", "left_semi").groupBy("basket").agg(of_basket))
+    held = basket_arrays.select("basket", F.explode("fitems").alias("item")).select("basket", F.array("item").alias("items"))
+    frequent, levels, size = single.select(F.array("item").alias("items")), [], 2
+    while not (candidates := materialize(grown_sets(frequent, size))).isEmpty():
+        held = materialize(_extend(held, basket_arrays, []).join(candidates, "items", "left_semi"))
+        counts = held.groupBy("items").agg(F.count(F.lit(1)).alias("support"))
+        levels.append(materialize(_with_size(candidates.join(counts, "items", "left").fillna(0, "support"))))
+        frequent = levels[-1].where(F.col("support") >= support).select("items")
+        held = held.join(frequent, "items", "left_semi")
+        size += 1
+    return _union_all(levels, pairs).withColumn("frequent", F.col("support") >= support)
+
+
+def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float) -> DataFrame:
+    """Rules from frequent itemsets: baskets with the antecedent also hold the consequent.
+
+    Takes all frequent sets with their supports and returns antecedent,
+    consequent, support, confidence and lift of the rules whose confidence
+    reaches ``min_confidence``.
+    """
+    known = itemsets.select("items", F.col("support").cast("double").alias("n"))
+    rules = itemsets.where("size > 1").select("items", "support", F.explode("items").alias("consequent"))
+    rules = rules.withColumn("antecedent", F.filter("items", lambda item: item != F.col("consequent"))).drop("items")
+    rules = rules.join(known.select(F.col("items").alias("antecedent"), F.col("n").alias("n_if")), "antecedent")
+    rules = rules.join(known.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("n").alias("n_then")), "consequent")
+    confidence = F.col("support") / F.col("n_if")
+    lift = F.col("support") * F.lit(float(n_baskets)) / (F.col("n_if") * F.col("n_then"))
+    return rules.where(confidence >= min_confidence).select(
+        "antecedent", "consequent", "support", confidence.alias("confidence"), lift.alias("lift")
+    )
+
+
 def itemset_report(itemsets: DataFrame) -> DataFrame:
     """One row per itemset size: all itemsets of that size as ('a', 'b') text,
     ordered by that text and separated by ', '."""

@@ -65,12 +65,13 @@ def ingest_rating_holdout(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def load_reviews_json(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Add review records from JSON-lines files to the review table."""
-    return G.ingest_reviews(read_json_records(spark, path, REVIEWS_SCHEMA), f"{out_dir}/table", f"{out_dir}/quarantine")
+    reviews = read_json_records(spark, path, REVIEWS_SCHEMA, keep_broken=True)
+    return G.ingest_reviews(reviews, f"{out_dir}/table", f"{out_dir}/quarantine")
 
 
 def load_product_meta_json(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Add product metadata from JSON-lines files to the metadata table."""
-    meta = read_json_records(spark, path, PRODUCT_META_SCHEMA)
+    meta = read_json_records(spark, path, PRODUCT_META_SCHEMA, keep_broken=True)
     return G.ingest_product_meta(meta, f"{out_dir}/table", f"{out_dir}/quarantine", f"{out_dir}/conflicts")
 
 

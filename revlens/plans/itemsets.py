@@ -23,6 +23,7 @@ PRODUCT_BASKET_SUPPORT = 0.01
 RATED_ITEMS_SUPPORT = 0.005
 BRAND_BASKET_SUPPORT = 0.01
 SON_CHUNKS = 2
+MIN_CONFIDENCE = 0.3
 
 USER_BASKETS_SQL = """
 SELECT reviewer_id, list_sort(list(DISTINCT asin)) AS items, count(DISTINCT asin) AS n_items
@@ -57,6 +58,16 @@ FROM f2 p JOIN f2 q ON p.item_a = q.item_a AND p.item_b < q.item_b
 WHERE EXISTS (SELECT 1 FROM f2 r WHERE r.item_a = p.item_b AND r.item_b = q.item_b)
 """
 
+BOUGHT_TOGETHER_SUPPORT_SQL = """
+WITH listed AS (SELECT list_append(related.bought_together, asin) AS codes FROM product_meta
+                WHERE related.bought_together IS NOT NULL),
+bundles AS (SELECT DISTINCT list_sort(list_distinct(codes)) AS items FROM listed WHERE len(list_distinct(codes)) > 1),
+members AS (SELECT items, unnest(items) AS asin FROM bundles),
+bought AS (SELECT items, reviewer_id FROM members JOIN (SELECT DISTINCT reviewer_id, asin FROM reviews) USING (asin)
+           GROUP BY items, reviewer_id HAVING count(*) = len(items))
+SELECT items, len(items) AS size, count(reviewer_id) AS support FROM bundles LEFT JOIN bought USING (items) GROUP BY items
+"""
+
 
 def _stored(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """Distinct (basket, item) rows, computed once for all passes over them."""
@@ -164,6 +175,32 @@ def son_chunk_candidates(spark: SparkSession, data_dir: str, support: int | None
     return I.son_candidates(pairs, _support(pairs, USER_BASKET_SUPPORT, support), chunks)
 
 
+def apriori_candidate_supports(spark: SparkSession, data_dir: str, support: int | None = None) -> DataFrame:
+    """Every product set that mining reviewer baskets has to count, with its support."""
+    pairs = _reviewer_pairs(spark, data_dir)
+    return I.candidate_supports(pairs, _support(pairs, USER_BASKET_SUPPORT, support))
+
+
+# --- uses of itemsets ---------------------------------------------------------------------
+
+
+def association_rules(
+    spark: SparkSession, data_dir: str, support: int | None = None, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Which product reviewers of some products also review, with confidence and lift."""
+    pairs = _reviewer_pairs(spark, data_dir)
+    found = I.apriori_itemsets(pairs, _support(pairs, USER_BASKET_SUPPORT, support))
+    return I.association_rules(found, I.count_baskets(pairs), min_confidence)
+
+
+def bought_together_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reviewers reviewed all products of each advertised bundle."""
+    listed = read_product_meta(spark, data_dir).select("asin", F.col("related.bought_together").alias("others"))
+    codes = F.array_distinct(F.array_compact(F.concat("others", F.array("asin"))))
+    bundles = listed.select(codes.alias("items")).where(F.size("items") > 1)
+    return I.given_supports(_reviewer_pairs(spark, data_dir), bundles)
+
+
 # --- reports ----------------------------------------------------------------------------
 
 

@@ -39,6 +39,23 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch")
 
 
+def _broken(df: DataFrame) -> F.Column:
+    """True for lines that a reader could not read in full."""
+    return F.col("raw_line").isNotNull() if "raw_line" in df.columns else F.lit(False)
+
+
+def store_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Store the good lines of raw files as a table and the text of all others in a quarantine.
+
+    ``lines`` comes from a reader that keeps the text of broken lines in
+    ``raw_line``. Returns both stored tables; the second has that column only.
+    """
+    lines.where(~_broken(lines)).drop("raw_line").write.parquet(f"{folder}/table")
+    lines.where(_broken(lines)).write.parquet(f"{folder}/quarantine")
+    spark = lines.sparkSession
+    return spark.read.parquet(f"{folder}/table"), spark.read.parquet(f"{folder}/quarantine").select("raw_line")
+
+
 # --- reviews ------------------------------------------------------------------------------
 
 
@@ -46,14 +63,14 @@ def split_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(usable rows unchanged, unusable rows with ``reason``).
 
     Usable: asin not null and not blank after trimming, overall not null and
-    within [1, 5]. The first failing check names the reason: 'bad_asin', then
-    'bad_overall'. Nothing is trimmed, recased or deduplicated.
+    within [1, 5]. The first failing check names the reason: 'broken_line' (where
+    the reader kept its text), 'bad_asin', then 'bad_overall'. Nothing is trimmed, recased or deduplicated.
     """
     bad_asin = F.col("asin").isNull() | ~F.col("asin").rlike(r"(?U)\S")
     bad_overall = F.col("overall").isNull() | ~F.col("overall").between(1.0, 5.0) | F.isnan("overall")
-    reason = F.when(bad_asin, F.lit("bad_asin")).when(bad_overall, F.lit("bad_overall"))
+    reason = F.when(_broken(reviews), "broken_line").when(bad_asin, F.lit("bad_asin")).when(bad_overall, F.lit("bad_overall"))
     tagged = reviews.withColumn("reason", reason)
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+    return tagged.where(F.col("reason").isNull()).drop("reason", "raw_line"), tagged.where(F.col("reason").isNotNull())
 
 
 def ingest_reviews(reviews: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
@@ -69,14 +86,16 @@ def ingest_reviews(reviews: DataFrame, table_path: str, quarantine_path: str) ->
 
 
 def split_product_meta(meta: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(distinct usable rows, rows without asin).
+    """(distinct usable rows, broken lines and rows without asin).
 
     Exact repeats - equal in every column, nested lists and struct fields
     included, nulls equal to nulls - collapse to one row.
     """
     cols = [f.name for f in PRODUCT_META_SCHEMA.fields]
     missing = F.col("asin").isNull() | (F.col("asin") == "")
-    return meta.where(~missing).select(*cols).distinct(), meta.where(missing).withColumn("reason", F.lit("bad_asin"))
+    reason = F.when(_broken(meta), "broken_line").when(missing, "bad_asin")
+    tagged = meta.withColumn("reason", reason)
+    return tagged.where("reason IS NULL").select(*cols).distinct(), tagged.where("reason IS NOT NULL")
 
 
 def ingest_product_meta(meta: DataFrame, table_path: str, quarantine_path: str, conflicts_path: str) -> DataFrame:

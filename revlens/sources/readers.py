@@ -46,9 +46,15 @@ def read_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rating_holdout")
 
 
-def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Scan JSON-lines records (reviews or metadata) with a declared schema."""
-    return spark.read.schema(schema).json(path)
+def read_json_records(spark: SparkSession, path: str, schema: StructType, keep_broken: bool = False) -> DataFrame:
+    """Scan JSON-lines records (reviews or metadata) with a declared schema.
+
+    With ``keep_broken`` the text of lines that are no valid record is kept in
+    an added column ``raw_line``, which is null for good lines.
+    """
+    if keep_broken:
+        schema = StructType([*schema.fields, StructField("raw_line", StringType())])
+    return spark.read.schema(schema).option("columnNameOfCorruptRecord", "raw_line").json(path)
 
 
 def read_ratings_csv(spark: SparkSession, path: str, with_ts: bool = True) -> DataFrame:
@@ -65,8 +71,12 @@ def read_ratings_csv(spark: SparkSession, path: str, with_ts: bool = True) -> Da
 
 def read_interactions_csv(spark: SparkSession, path: str, user_col: str = "user", item_col: str = "item") -> DataFrame:
     """Scan string (user, item, ...) rows with a header; keeps the first two
-    fields as strings so that codes with leading zeros survive."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    fields as strings so that codes with leading zeros survive.
+
+    Quoted fields may hold commas, doubled quotes and line breaks. A file can
+    therefore not be split: deliver large inputs as many files.
+    """
+    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     first, second = raw.columns[0], raw.columns[1]
     return raw.select(F.col(first).alias(user_col), F.col(second).alias(item_col))
 

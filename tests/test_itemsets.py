@@ -114,6 +114,45 @@ def test_matches_fpgrowth(spark):
     assert _as_dict(J.frequent_brand_itemsets(spark, sf_dir("sf0.01"))) == fp
 
 
+def test_candidates_and_rules_match_python_count(spark):
+    pairs = _pairs(spark, 1)
+    baskets = {}
+    for user, item in ROWS:
+        baskets.setdefault(user, set()).add(item)
+    for support in (1, 2, 3):
+        frequent = python_itemsets(list(baskets.values()), support)
+        expected = {}
+        for size in range(2, 5):
+            for items in combinations("abcd", size):
+                if all(part in frequent for part in combinations(items, size - 1)):
+                    n = sum(set(items) <= basket for basket in baskets.values())
+                    expected[items] = (size, n, n >= support)
+        rows = I.candidate_supports(pairs, support).collect()
+        assert {tuple(r["items"]): (r["size"], r["support"], r["frequent"]) for r in rows} == expected
+        assert len(rows) == len(expected)
+
+        rules = {}
+        for items, n in frequent.items():
+            for item in items if len(items) > 1 else ():
+                rest = tuple(i for i in items if i != item)
+                if n / frequent[rest] >= 0.75:
+                    rules[rest, item] = (n, n / frequent[rest], n * len(baskets) / frequent[rest] / frequent[(item,)])
+        found = I.association_rules(I.apriori_itemsets(pairs, support), len(baskets), 0.75).collect()
+        assert {(tuple(r.antecedent), r.consequent): (r.support, r.confidence, pytest.approx(r.lift)) for r in found} == rules
+
+
+def test_frequent_candidates_are_the_frequent_sets(spark):
+    counted = J.apriori_candidate_supports(spark, sf_dir("sf0.01"), support=8)
+    frequent = J.frequent_itemsets_user_baskets(spark, sf_dir("sf0.01"), support=8).where("size > 1")
+    assert _as_dict(counted.where("frequent")) == _as_dict(frequent) and not frequent.isEmpty()
+
+
+def test_given_supports(spark):
+    given = spark.createDataFrame([(["b", "a"],), (["a", "b", "b"],), (["c", "d"],), (["a", "new"],), (["a", "b", "c"],)], "items array<string>")
+    found = _as_dict(I.given_supports(_pairs(spark, 1), given))
+    assert found == {("a", "b"): 3, ("c", "d"): 0, ("a", "new"): 0, ("a", "b", "c"): 2}
+
+
 def test_support_must_be_positive(spark):
     with pytest.raises(ValueError):
         I.apriori_itemsets(_pairs(spark, 1), 0)
@@ -129,6 +168,7 @@ def test_support_must_be_positive(spark):
         (J.frequent_single_products, J.FREQUENT_SINGLE_PRODUCTS_SQL),
         (J.frequent_product_pairs, J.FREQUENT_PRODUCT_PAIRS_SQL),
         (J.apriori_candidates_size3, J.APRIORI_CANDIDATES_SIZE3_SQL),
+        (J.bought_together_support, J.BOUGHT_TOGETHER_SUPPORT_SQL),
     ],
 )
 def test_jobs_match_sql(spark, sf, job, sql):

@@ -5,8 +5,9 @@ import json
 
 from revlens.operators.evaluate import error_histogram, rmse, score_predictions
 from revlens.operators.prepare import decode_ids, dense_index, distinct_ids
+from revlens.sources.ingest import split_reviews, store_lines
 from revlens.sources.readers import read_interactions_csv, read_json_records
-from revlens.sources.schemas import PRODUCT_META_SCHEMA
+from revlens.sources.schemas import PRODUCT_META_SCHEMA, REVIEWS_SCHEMA
 from revlens.sources.sinks import write_accuracy_report, write_triples
 from revlens.operators.evaluate import accuracy_report
 
@@ -35,6 +36,24 @@ def test_interactions_keep_leading_zeros(spark, scratch_dir):
     assert got == [("007", "0012"), ("abc", "12")]
 
 
+def test_interactions_with_quoted_fields(spark, scratch_dir):
+    path = f"{scratch_dir}/quoted.csv"
+    with open(path, "w") as fh:
+        fh.write('user,product,summary\n" 01",0012,"a, ""b""\nc"\nU2,B0,\n')
+    assert sorted(tuple(r) for r in read_interactions_csv(spark, path).collect()) == [(" 01", "0012"), ("U2", "B0")]
+
+
+def test_broken_records_are_set_aside_with_their_text(spark, scratch_dir):
+    with open(f"{scratch_dir}/raw.json", "w") as fh:  # made-up records; the second lacks its last brace
+        fh.write('{"asin": "1", "overall": 5.0}\n{"asin": "2", "overall": 4.0\n')
+    records = read_json_records(spark, f"{scratch_dir}/raw.json", REVIEWS_SCHEMA, keep_broken=True)
+    table, rejected = store_lines(records, f"{scratch_dir}/stored")
+    assert [r.asin for r in table.collect()] == ["1"] and table.columns == REVIEWS_SCHEMA.names
+    assert [r.raw_line for r in rejected.collect()] == ['{"asin": "2", "overall": 4.0']
+    usable, unusable = split_reviews(records)
+    assert [r.asin for r in usable.collect()] == ["1"] and [r.reason for r in unusable.collect()] == ["broken_line"]
+
+
 def test_triples_and_accuracy_text(spark, scratch_dir):
     preds = spark.createDataFrame([(2, 1, 3.5), (1, 2, 4.0), (1, 1, 1.25)], "user_id long, item_id long, prediction double")
     write_triples(preds, f"{scratch_dir}/t", ("user_id", "item_id", "prediction"), single_file=True)
