@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
+from math import ceil, prod, sqrt
 
 import numpy as np
 import pandas as pd
@@ -13,17 +15,23 @@ from pyspark.sql import functions as F
 from revlens.session import materialize
 
 TABLES = 12
+#: Vectors that a bucket holds on average, or up to twice as many, in tables that fill one rotation.
+FILL = 64
+#: Buckets that a query looks into per table while one rotation is enough; they
+#: grow with the square root of the number of buckets.
 PROBES = 12
 #: Vectors of one bucket that are compared with queries at once.
 BLOCK = 4096
+#: Groups that all vectors are dealt into for queries that find too little.
+SPREAD = 64
 SEED = 5
 
 
-def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
+def rotated(vectors: np.ndarray, number: int) -> np.ndarray:
     """A pseudo-random rotation: three rounds of random signs and a fast Hadamard transform."""
-    size = 1 << max(1, vectors.shape[1] - 1).bit_length()
+    size = padded(vectors.shape[1])
     out = np.pad(vectors, ((0, 0), (0, size - vectors.shape[1])))
-    signs = np.random.default_rng([SEED, table]).choice([-1.0, 1.0], (3, size))
+    signs = np.random.default_rng([SEED, number]).choice([-1.0, 1.0], (3, size))
     for sign in signs:
         out = out * sign
         half = 1
@@ -34,23 +42,51 @@ def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
     return out
 
 
-def nearest_axes(vectors: np.ndarray, count: int) -> np.ndarray:
-    """Bucket numbers of every vector: in each table, its ``count`` nearest signed axes."""
+def padded(length: int) -> int:
+    """The power of two that a Hadamard transform of vectors of this length works on."""
+    return 1 << max(1, length - 1).bit_length()
+
+
+def axes_for(rows: int, length: int) -> list[int]:
+    """How many axes to use of each rotation, so that buckets stay small as a table grows.
+
+    A bucket is a signed axis in every one of these rotations. The first
+    counts in full; further ones are added, the last in part, until a bucket
+    holds fewer than twice ``FILL`` vectors on average.
+    """
+    axes = [padded(length)]
+    while (crowd := rows // (FILL * prod(2 * n for n in axes))) >= 2:
+        axes.append(min(axes[0], 1 << (crowd.bit_length() - 2)))
+    return axes
+
+
+def nearest_axes(vectors: np.ndarray, axes: list[int], count: int) -> np.ndarray:
+    """Bucket numbers of every vector: in each table, the ``count`` whose signed axes are nearest."""
     found = []
     for table in range(TABLES):
-        turned = rotated(vectors, table)
-        axis = np.argsort(-np.abs(turned), axis=1, kind="stable")[:, :count]
-        negative = np.take_along_axis(turned, axis, axis=1) < 0
-        found.append((table * turned.shape[1] + axis) * 2 + negative)
+        bucket = np.full((len(vectors), 1), table)
+        missed = np.zeros((len(vectors), 1))
+        for part, used in enumerate(axes):
+            turned = rotated(vectors, table + part * TABLES)[:, :used]
+            signed = np.concatenate([turned, -turned], axis=1)
+            behind = signed.max(axis=1, keepdims=True) - signed
+            missed = (missed[:, :, None] + behind[:, None]).reshape(len(vectors), -1)
+            bucket = (bucket[:, :, None] * 2 * used + np.arange(2 * used)).reshape(len(vectors), -1)
+            best = np.argsort(missed, axis=1, kind="stable")[:, :count]
+            missed, bucket = np.take_along_axis(missed, best, axis=1), np.take_along_axis(bucket, best, axis=1)
+        found.append(bucket)
     return np.concatenate(found, axis=1)
 
 
-def buckets(vector: Column, count: int) -> Column:
-    @F.arrow_udf("array<int>")
+def buckets(vector: Column, axes: list[int], count: int) -> Column:
+    at_once = max(1, (1 << 21) // (count * 2 * axes[0]))  # bounds the memory of the probes' ranking
+
+    @F.arrow_udf("array<long>")
     def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             vectors = np.array(batch.to_pylist(), dtype=np.float64)
-            yield pa.array(nearest_axes(vectors, count).tolist() if len(vectors) else [], pa.list_(pa.int32()))
+            parts = (nearest_axes(vectors[at : at + at_once], axes, count).tolist() for at in range(0, len(vectors), at_once))
+            yield pa.array(chain.from_iterable(parts), pa.list_(pa.int64()))
 
     return hashed(vector)
 
@@ -110,28 +146,34 @@ def nearest_neighbours(
 
     Returns query_id, rank (from 1), vec_id and score, ties to the smaller id.
     Every vector is stored under its nearest signed axis in each of twelve
-    rotations; a query looks under its twelve nearest. Candidates are compared
+    tables; a query looks under several of its nearest. Candidates are compared
     exactly. A query that finds fewer than k is compared with all vectors.
 
+    Larger tables combine more rotations, so that buckets keep their size, and
+    a query's comparisons grow with the square root of the number of vectors.
+
     Vectors that are null, all zero, of another length than most, or hold a
-    null or non-finite component take no part. Of equal vectors only the k + 1
+    null or non-finite component take no part, nor do rows without an id. Of equal vectors only the k + 1
     smallest ids are stored, which changes no result.
     """
-    length = vectors.agg(F.mode(F.size(vector_col))).first()[0]
-    rows = vectors.where(usable(F.col(vector_col)) & (F.size(vector_col) == F.lit(length))).select(
-        F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("query")
+    length, count = vectors.agg(F.mode(F.size(vector_col)), F.count("*")).first()
+    axes = axes_for(count, length or 1)
+    per_table = prod(2 * used for used in axes)
+    probes_per_table = ceil(PROBES * sqrt(per_table / (2 * axes[0])))
+    rows = vectors.where(usable(F.col(vector_col)) & (F.size(vector_col) == F.lit(length)) & F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), is_query.alias("query")
     )
     copies = Window.partitionBy("vector").orderBy("id")
     kept = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-    stored = materialize(kept.select("id", "vector", F.explode(buckets(F.col("vector"), 1)).alias("bucket")))
+    stored = materialize(kept.select("id", "vector", F.explode(buckets(F.col("vector"), axes, 1)).alias("bucket")))
     queries = materialize(rows.where("query").select("id", "vector"))
 
-    probes = queries.select("id", "vector", F.explode(buckets(F.col("vector"), PROBES)).alias("bucket"))
+    probes = queries.select("id", "vector", F.explode(buckets(F.col("vector"), axes, probes_per_table)).alias("bucket"))
     found = materialize(compare(stored, probes, k).distinct())
     enough = found.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") >= k)
-    first_table = stored.where(F.col("bucket") < 2 << max(1, (length or 1) - 1).bit_length())
-    everywhere = F.broadcast(first_table.select("bucket").distinct())  # two buckets per axis at most
-    rest = compare(first_table, queries.join(enough, "id", "left_anti").crossJoin(everywhere), k)
+    missing = queries.join(enough, "id", "left_anti").withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    everything = stored.where(F.col("bucket") < per_table).withColumn("bucket", F.pmod(F.hash("id"), F.lit(SPREAD)))
+    rest = compare(everything, missing, k)
 
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = found.unionByName(rest).distinct().withColumn("rank", F.row_number().over(order))

@@ -38,7 +38,7 @@ def warc_record(row: dict) -> bytes:
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['size']}\r\n\r\n".encode()
     headers = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<{PAGE}{row['id']}>",
+        "WARC-Record-ID": f"<{PAGE}{'' if row['id'] is None else row['id']}>",
         "WARC-Date": row["date"],
         "WARC-Payload-Digest": f"sha1:{row['digest']}",
         "Content-Type": "application/http; msgtype=response",
@@ -85,7 +85,8 @@ def write_packages(
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` the one with
     the largest id is stored, the others refer to it. A null page is stored as
-    an empty payload, repeated rows are stored each. Tasks name their files
+    an empty payload, repeated rows are stored each, and a page without an id
+    is always a response that reads back without one. Tasks name their files
     anew, and only finished ones are returned.
     """
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
@@ -175,8 +176,9 @@ def record_ranges(path: str) -> list[dict]:
     return ranges
 
 
-def page_number(uri: str) -> int:
-    return int(uri.strip("<>").removeprefix(PAGE))
+def page_number(uri: str) -> int | None:
+    number = uri.strip("<>").removeprefix(PAGE)
+    return int(number) if number else None
 
 
 def parse_record(packed: bytes) -> dict:

@@ -146,7 +146,7 @@ def test_neighbours_are_exact_on_small_tables_and_find_most_on_larger(spark):
     vectors = rng.normal(size=(3000, 16))
     vectors[100:200] = vectors[0]  # equal vectors
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(9000, None), (9100, [0.0] * 16), (9200, [float("nan")] * 16), (9300, [None] * 16), (9400, [1.0])]
+    odd = [(9000, None), (9100, [0.0] * 16), (9200, [float("nan")] * 16), (9300, [None] * 16), (9400, [1.0]), (None, [1.0] * 16)]
     for size, least in ((6, 1.0), (3000, 0.9)):
         table = spark.createDataFrame(rows[:size] + odd, "vec_id long, embedding array<double>")
         found = {}
@@ -164,11 +164,11 @@ def test_neighbours_are_exact_on_small_tables_and_find_most_on_larger(spark):
 
 @pytest.mark.parametrize("limit", [zipfile.ZIP64_LIMIT, 10])  # the small limit forces ZIP64 records
 def test_archived_pages_round_trip(spark, scratch_dir, monkeypatch, limit):
-    rows = [(1, "http://a/ b\n", "x" * 1000), (2, None, "x" * 1000), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "", "é" * 5000)]
+    rows = [(1, "http://a/ b\n", "x" * 1000), (2, None, "x" * 1000), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "", "é" * 5000), (None, "u", "x" * 1000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     packages = web_archives.write_packages(pages.coalesce(1), f"{scratch_dir}/packages", "2024-01-01T00:00:00Z")
     found = {r.page_id: r for r in web_archives.read_packages(packages).collect()}
-    assert {i: r.refers_to for i, r in found.items()} == {1: 2, 2: None, 3: None, 4: None, 5: None, 6: None}
+    assert {i: r.refers_to for i, r in found.items()} == {1: 2, 2: None, 3: None, 4: None, 5: None, 6: None, None: None}
     assert all(found[i].payload == (html or "").encode() for i, _, html in rows[1:])
     assert found[1].payload is None and found[1].payload_bytes == 1000 and found[1].payload_digest == found[2].payload_digest
 
