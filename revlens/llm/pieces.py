@@ -47,12 +47,6 @@ class Pieces:
         if any("\n" in piece or re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.text):
             raise ValueError("pieces of this vocabulary cross word borders")
         self.byte = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
-        self.bytes_of = [model.id_to_piece(i).replace(SPACE, " ").encode() for i in range(size)]
-        for value, i in enumerate(self.byte.tolist()):
-            self.bytes_of[i] = bytes([value])
-        for i in range(size):
-            if model.is_control(i):
-                self.bytes_of[i] = b""
 
         order = sorted((p for p in self.text if len(p) > 1), key=lambda p: -model.get_score(self.text[p]))
         #: When a piece is merged; single characters are there from the start.
@@ -207,6 +201,20 @@ def vocabulary(path: str) -> tuple[Pieces, WordTable]:
     return pieces, WordTable(pieces.encode)
 
 
+@lru_cache(maxsize=2)
+def spellings(path: str) -> pa.Array:
+    """The bytes that every id of a model file stands for; all that decoding needs."""
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+
+    def spelled(i: int) -> bytes:
+        if model.is_control(i):
+            return b""
+        piece = model.id_to_piece(i)
+        return bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace(SPACE, " ").encode()
+
+    return pa.array([spelled(i) for i in range(model.vocab_size())], pa.binary())
+
+
 def model_file(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -237,7 +245,7 @@ def decode_pieces(ids: Column, model_path: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = pa.array(vocabulary(model_file(model_path))[0].bytes_of, pa.binary())
+        pieces = spellings(model_file(model_path))
         for batch in batches:
             filled = pc.fill_null(batch, []) if batch.null_count else batch
             texts = []

@@ -13,8 +13,8 @@ import numpy as np
 
 from revlens.llm.arrays import Numbering, offsets
 
-#: Words kept; about 200 MB. A full table starts anew, which costs only time.
-CAPACITY = 1 << 20
+#: Words kept; about 100 MB. A full table starts anew, which costs only time.
+CAPACITY = 1 << 19
 #: Texts encoded at once.
 PORTION = 500
 
