@@ -37,6 +37,9 @@ IN_KEY = np.array([bool(re.fullmatch(rb"[A-Za-z0-9+/_=-]", bytes([c]))) for c in
 MIN_RUN = 20
 #: A string with fewer characters per token than this counts as random.
 MAX_RATIO = 2.0
+#: Parts between separators; one this long with so many characters per token is an ordinary word.
+PART = re.compile(rb"[A-Za-z0-9]+")
+MIN_WORD, WORD_RATIO = 4, 3.0
 #: Not secret: digests in hexadecimal (MD5 to SHA-512), UUIDs, and plain numbers.
 KNOWN = re.compile(
     rb"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
@@ -63,6 +66,38 @@ def long_runs(text: bytes) -> list[tuple[int, int]]:
     return list(zip((edges[at] + 1).tolist(), edges[at + 1].tolist(), strict=True))
 
 
+def random_parts(run: bytes, tokens: tiktoken.Encoding) -> list[tuple[int, int]]:
+    """Spans of the random strings in an unbroken run of key characters.
+
+    Names and folders beside a key would hide it in the average of the run, so
+    ordinary words and the sign after a name end a string. A string that holds
+    less clear words is tested by its parts, and a run without any random
+    string as a whole.
+    """
+
+    def cost(start: int, end: int) -> int:
+        return len(tokens.encode_ordinary(run[start:end].decode()))
+
+    def is_random(start: int, end: int) -> bool:
+        long = end - start >= MIN_RUN and not KNOWN.fullmatch(run, start, end)
+        return long and end - start < MAX_RATIO * cost(start, end)
+
+    strings: list[list[tuple[int, int]]] = [[]]
+    for part in PART.finditer(run):
+        start, end = part.span()
+        if run[start - 1 : start] == b"=":
+            strings.append([])
+        if end - start >= max(MIN_WORD, WORD_RATIO * cost(start, end)):
+            strings.append([])
+        else:
+            strings[-1].append((start, end))
+    found = []
+    for parts in filter(None, strings):
+        start, end = parts[0][0], parts[-1][1]
+        found += [(start, end)] if is_random(start, end) else [part for part in parts if is_random(*part)]
+    return found or [(0, len(run))] * is_random(0, len(run))
+
+
 def find_secrets(text: bytes, tokens: tiktoken.Encoding) -> list[dict]:
     """All spans of one text in characters, by start and then kind.
 
@@ -80,11 +115,9 @@ def find_secrets(text: bytes, tokens: tiktoken.Encoding) -> list[dict]:
         found += [(*m.span(), 2) for m in HEX.finditer(text, start, end) if len(m[0]) >= MIN_HEX]
     known = list(found)
     for start, end in runs:
-        run = text[start:end]
-        if KNOWN.fullmatch(run) or any(a < end and start < b for a, b, _ in known):
-            continue
-        if len(run) < MAX_RATIO * len(tokens.encode_ordinary(run.decode())):
-            found.append((start, end, 3))
+        for first, last in random_parts(text[start:end], tokens):
+            if not any(a < start + last and start + first < b for a, b, _ in known):
+                found.append((start + first, start + last, 3))
     character = (lambda at: at) if text.isascii() else (lambda at: len(text[:at].decode()))
     ordered = sorted(found, key=lambda span: (span[0], span[2]))
     return [{"kind": KINDS[kind], "start": character(a), "end": character(b)} for a, b, kind in ordered]

@@ -95,6 +95,20 @@ def test_secrets_and_redaction(spark):
     assert rows[0].clean == 'é [secret]" [secret]' and [r.clean for r in rows[3:]] == [None, "", "token: abc"]
 
 
+def test_random_strings_are_found_beside_ordinary_words(spark):
+    rng = random.Random(8)  # all keys are made up for the test
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    around = [("production_database_access_key=", ""), ("/download/documents/private/", "/index"), ("customer-records-archive_", ""), ("", "")]
+    keys = ["".join(rng.choices(letters + extra, k=k)) for extra in ("", "+/") for k in (24, 40) for _ in range(50)]
+    keys = [f"x7{key[2:-2]}Q9" for key in keys]
+    texts = [f"see {before}{key}{after} now" for before, after in around for key in keys]
+    plain = ["/download/documents/private/index/customer-records-archive", "/files/123e4567-e89b-12d3-a456-426614174000/download/documents"]
+    rows = docs_of(spark, texts + plain).select("doc_id", "text", secrets.secret_spans(F.col("text")).alias("spans")).orderBy("doc_id").collect()
+    found = [[r.text[s.start : s.end] for s in r.spans] for r in rows]
+    assert sum(spans == [key] for spans, key in zip(found, keys * len(around), strict=False)) >= 0.97 * len(texts)
+    assert found[len(texts) :] == [[], []]
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     texts = made_up_texts(count=300)
     rows = shard_by_bytes(docs_of(spark, texts).repartition(5), 4).orderBy("doc_id").collect()
