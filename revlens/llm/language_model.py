@@ -1,16 +1,17 @@
 """A hierarchical Pitman-Yor language model, trained and applied by blocks of text.
 
-The next word depends on the ending (last two bytes) of the word before it.
-Every ending is a restaurant of the Chinese-restaurant process; all of them
+The next word depends on the word before it, its context.
+Every context is a restaurant of the Chinese-restaurant process; all of them
 share one parent, whose customers are their tables, and the parent draws new
 words from a uniform base. Seatings are sampled by Gibbs sweeps, and the
 predictive probabilities of several sweeps are averaged.
 
 Texts are grouped into blocks and words into buckets by hash. A block sends
-each bucket the (word, ending) pairs it holds, a bucket samples the seating of
-its words in all restaurants, and sends back one probability per pair. What
-all buckets must agree on between sweeps is a few numbers per ending, of which
-there are at most 65,536.
+each bucket the (word, context) pairs it holds, a bucket samples the seating of
+its words in all restaurants, and sends back one probability per pair. Between
+sweeps the buckets' tables are summed per context. Contexts are as many as
+words, so these sums are a table stored by bucket, of which each task reads its
+own part; only totals over all contexts reach the driver.
 """
 
 from __future__ import annotations
@@ -20,16 +21,17 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from revlens.llm.arrays import Numbering, offsets, sum_per_item
+from revlens.llm.storage import open_storage
 from revlens.session import new_work_path
 
 BLOCK_BYTES = 8 << 20
-ENDINGS = 1 << 16
 END = b"\n"  # closes every text; no word holds a line feed
 SWEEPS = 3
 BURN_IN = 1
@@ -37,12 +39,20 @@ STRENGTH = 1.0  # of both levels
 SEED = 7
 
 
+def ranges(hashes: np.ndarray, count: int) -> Iterator[tuple[int, slice]]:
+    """The slices of ascending hashes in each of ``count`` equal ranges that has any."""
+    edges = np.array([(n << 64) // count for n in range(1, count)], np.uint64)
+    at = [0, *np.searchsorted(hashes, edges).tolist(), len(hashes)]
+    for n in np.flatnonzero(np.diff(at)).tolist():
+        yield n, slice(at[n], at[n + 1])
+
+
 @dataclass
 class Block:
-    """The distinct (word, ending) pairs of a block of texts, words ordered by hash."""
+    """The distinct (word, context) pairs of a block of texts, words ordered by hash."""
 
     words: np.ndarray  # hashes
-    pairs: np.ndarray  # word position * ENDINGS + ending, ascending
+    pairs: np.ndarray  # word position * number of words + position of the word before, ascending
     training: np.ndarray  # how often each pair occurs in training texts
     pair_of: np.ndarray  # the pair of every token
     bounds: np.ndarray  # first token of every text, and the end
@@ -54,32 +64,29 @@ class Block:
         tokens = [numbering.of([*text.lower().split(), END]) for text in texts]
         bounds = offsets(map(len, tokens))
         words, place = np.unique(np.array([xxh64_intdigest(w) for w in numbering], np.uint64), return_inverse=True)
-        endings = np.array([int.from_bytes(word[-2:], "little") for word in numbering], np.int64)
         flat = np.concatenate(tokens)
         before = np.concatenate([[0], flat[:-1]])
         before[bounds[:-1]] = 0  # a text starts after an end
-        pairs, pair_of = np.unique(place[flat] * ENDINGS + endings[before], return_inverse=True)
+        pairs, pair_of = np.unique(place[flat] * len(words) + place[before], return_inverse=True)
         learned = np.repeat(training, np.diff(bounds)).astype(np.float64)
         return cls(words, pairs, np.bincount(pair_of, learned).astype(np.int64), pair_of, bounds)
 
     def parts(self, buckets: int) -> Iterator[tuple[int, slice, slice]]:
         """Slices of words and pairs for each bucket, a range of hashes, that has any."""
-        edges = [(b << 64) // buckets for b in range(1, buckets)]
-        words = [0, *np.searchsorted(self.words, np.array(edges, np.uint64)).tolist(), len(self.words)]
-        pairs = np.searchsorted(self.pairs, np.array(words) * ENDINGS).tolist()
-        for b in np.flatnonzero(np.diff(words)).tolist():
-            yield b, slice(words[b], words[b + 1]), slice(pairs[b], pairs[b + 1])
+        for bucket, words in ranges(self.words, buckets):
+            pairs = np.searchsorted(self.pairs, np.array([words.start, words.stop]) * len(self.words))
+            yield bucket, words, slice(*pairs.tolist())
 
 
 @dataclass
 class Shared:
-    """What all buckets know: sizes and discounts, and table counts after every sweep."""
+    """What all buckets know: sizes, discounts, and the tables after every sweep."""
 
-    customers: np.ndarray  # tokens in each restaurant
     vocabulary: int
     tokens: int
     discounts: tuple[float, float]  # of the restaurants and of their parent
-    tables: list[np.ndarray] = field(default_factory=list)  # in each restaurant
+    sums: list[str] = field(default_factory=list)  # where the tables of each restaurant are stored
+    tables: list[int] = field(default_factory=list)  # in all restaurants
     parent_tables: list[int] = field(default_factory=list)
 
 
@@ -112,16 +119,31 @@ class Bucket:
         _, place = np.unique(np.concatenate(words), return_inverse=True)
         shift = np.split(place, np.cumsum([len(w) for w in words])[:-1])
         sizes = [np.frombuffer(r["sizes"], np.int32) for r in requests]
-        endings = [np.frombuffer(r["endings"], np.uint16).astype(np.int64) for r in requests]
-        keys = [np.repeat(s, n) * ENDINGS + e for s, n, e in zip(shift, sizes, endings, strict=True)]
+        contexts = [np.frombuffer(r["contexts"], np.uint64) for r in requests]
+        self.contexts, met = np.unique(np.concatenate(contexts), return_inverse=True)
+        met = np.split(met, np.cumsum([len(c) for c in contexts])[:-1])
+        before = [m[np.frombuffer(r["places"], np.int32)] for m, r in zip(met, requests, strict=True)]
+        keys = [np.repeat(s, n) * len(self.contexts) + c for s, n, c in zip(shift, sizes, before, strict=True)]
         self.pairs, self.pair_of = np.unique(np.concatenate(keys), return_inverse=True)
         counts = np.concatenate([np.frombuffer(r["counts"], np.int32) for r in requests])
         self.count = np.bincount(self.pair_of, counts, len(self.pairs)).astype(np.int64)
-        self.word, self.ending = np.divmod(self.pairs, ENDINGS)
+        self.word, self.context = np.divmod(self.pairs, len(self.contexts))
         self.word_count = np.bincount(self.word, self.count).astype(np.int64)
         self.word_of = place
         self.requests = requests
 
+    def read_sums(self, shared: Shared) -> None:
+        """Read the customers of this bucket's contexts, and their tables after every sweep."""
+        self.held = []
+        for path in shared.sums:
+            files, folder = open_storage(f"{path}/bucket={self.number}")
+            parts = pq.read_table(folder, filesystem=files, columns=["home", "sums"], partitioning=None).sort_by("home")
+            rows = 1 if self.held else 2  # the first also has the customers
+            sums = np.concatenate([np.frombuffer(part, np.int64).reshape(rows, -1) for part in parts["sums"].to_pylist()], axis=1)
+            self.held.append(sums[0])
+            if rows == 2:
+                self.customers = sums[1]
+
     def sample(self, shared: Shared) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Tables per pair and per word, and the parent's word probabilities, before and after each sweep."""
         random = np.random.default_rng([SEED, self.number])
@@ -129,24 +151,24 @@ class Bucket:
         tables = np.minimum(self.count, 1)
         above = np.minimum(self.word_count, 1)
         base = 1 / (shared.vocabulary + 1)
-        for held, parent in zip(shared.tables, shared.parent_tables, strict=True):
+        for held, total, parent in zip(self.held, shared.tables, shared.parent_tables, strict=True):
             guests = np.bincount(self.word, tables).astype(np.int64)
             spread = STRENGTH + outer * parent
-            chance = (guests - outer * above + spread * base) / (STRENGTH + held.sum())
+            chance = (guests - outer * above + spread * base) / (STRENGTH + total)
             yield tables, above, chance
-            fresh = (STRENGTH + inner * held[self.ending]) * chance[self.word]
+            fresh = (STRENGTH + inner * held[self.context]) * chance[self.word]
             tables = seat(self.count, fresh, inner, random)
             above = seat(np.bincount(self.word, tables).astype(np.int64), np.full(len(above), spread * base), outer, random)
         yield tables, above, np.zeros(0)
 
     def probabilities(self, shared: Shared) -> np.ndarray:
-        """The chance of each pair's word after its ending, averaged over the sweeps after burn-in."""
+        """The chance of each pair's word after its context, averaged over the sweeps after burn-in."""
         inner, total = shared.discounts[0], np.zeros(len(self.pairs))
-        customers = shared.customers[self.ending]
-        states = zip(self.sample(shared), shared.tables, strict=False)
+        customers = self.customers[self.context]
+        states = zip(self.sample(shared), self.held, strict=False)
         for sweep, ((tables, _, chance), held) in enumerate(states):
             if sweep >= BURN_IN:
-                back_off = (STRENGTH + inner * held[self.ending]) * chance[self.word]
+                back_off = (STRENGTH + inner * held[self.context]) * chance[self.word]
                 total += (self.count - inner * tables + back_off) / (STRENGTH + customers)
         return total / (len(shared.tables) - BURN_IN)
 
@@ -183,20 +205,22 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def ask(table: pa.Table) -> pa.Table:
         block, asked = block_of(table), []
         for bucket, words, pairs in block.parts(blocks):
-            word, ending = np.divmod(block.pairs[pairs], ENDINGS)
+            word, context = np.divmod(block.pairs[pairs], len(block.words))
+            contexts, places = np.unique(context, return_inverse=True)
             asked.append(
                 {
                     "block": table["block"][0].as_py(),
                     "bucket": bucket,
                     "words": block.words[words].tobytes(),
                     "sizes": np.bincount(word - words.start, minlength=words.stop - words.start).astype(np.int32).tobytes(),
-                    "endings": ending.astype(np.uint16).tobytes(),
+                    "contexts": block.words[contexts].tobytes(),
+                    "places": places.astype(np.int32).tobytes(),
                     "counts": block.training[pairs].astype(np.int32).tobytes(),
                 }
             )
         return pa.Table.from_pylist(asked)
 
-    request = "block long, bucket long, words binary, sizes binary, endings binary, counts binary"
+    request = "block long, bucket long, words binary, sizes binary, contexts binary, places binary, counts binary"
     asked = dealt.groupBy("block").applyInArrow(ask, request)
 
     def gather(table: pa.Table) -> pa.Table:
@@ -208,10 +232,11 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     path = new_work_path(docs.sparkSession, "word-buckets")
     asked.groupBy("bucket").applyInArrow(gather, lists).write.parquet(path)
     stored = docs.sparkSession.read.parquet(path)
-    shared = learn(stored)
+    shared = learn(stored, blocks)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in buckets_in(batches):
+            bucket.read_sums(shared)
             chances = np.log10(bucket.probabilities(shared)).astype(np.float32)[bucket.pair_of]
             counts = bucket.word_count[bucket.word_of]
             pair = word = 0
@@ -231,7 +256,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         block, replies = block_of(table), replies.sort_by("bucket")
         chances = np.frombuffer(b"".join(replies["chances"].to_pylist()), np.float32).astype(np.float64)
-        counts = np.frombuffer(b"".join(replies["known"].to_pylist()), np.int64)[block.pairs // ENDINGS]
+        counts = np.frombuffer(b"".join(replies["known"].to_pylist()), np.int64)[block.pairs // len(block.words)]
         base = np.log10((counts + 1) / (shared.tokens + shared.vocabulary + 1))
         return pa.table(
             {
@@ -256,40 +281,52 @@ def buckets_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Bucket]:
             yield Bucket(number, [dict(zip(row, values, strict=True)) for values in zip(*(v[0] for v in row.values()), strict=True)])
 
 
-def learn(stored: DataFrame) -> Shared:
-    """Sample seatings sweep by sweep; only sums per ending return to the driver."""
+def add_tables(table: pa.Table) -> pa.Table:
+    """Sum what all buckets tell of the same contexts, and answer each in its own order."""
+    contexts = [np.frombuffer(c, np.uint64) for c in table["contexts"].to_pylist()]
+    _, place = np.unique(np.concatenate(contexts), return_inverse=True)
+    told = [np.frombuffer(s, np.int64).reshape(-1, len(c)) for s, c in zip(table["sums"].to_pylist(), contexts, strict=True)]
+    sums = np.stack([np.bincount(place, row)[place].astype(np.int64) for row in np.concatenate(told, axis=1)])
+    answers = np.split(sums, np.cumsum([len(c) for c in contexts])[:-1], axis=1)
+    return table.select(["bucket", "home", "totals"]).append_column("sums", pa.array([a.tobytes() for a in answers], pa.binary()))
 
-    def totals(shared: Shared | None) -> dict[str, np.ndarray]:
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for bucket in buckets_in(batches):
-                if shared is None:
-                    tables, above = np.minimum(bucket.count, 1), np.minimum(bucket.word_count, 1)
-                else:
-                    *_, (tables, above, _) = bucket.sample(shared)
-                guests = np.bincount(bucket.word, np.minimum(bucket.count, 1))
-                sums = {
-                    "customers": np.bincount(bucket.ending, bucket.count),
-                    "tables": np.bincount(bucket.ending, tables),
-                    "parent": np.array([above.sum(), (bucket.word_count > 0).sum()]),
-                    "seen": np.array([(bucket.count == 1).sum(), (bucket.count == 2).sum(), (guests == 1).sum(), (guests == 2).sum()]),
-                }
-                for name, values in sums.items():
-                    at = np.flatnonzero(values)
-                    yield pa.record_batch({"name": [name] * len(at), "at": at, "n": values[at].astype(np.int64)})
 
-        found = {"customers": np.zeros(ENDINGS), "tables": np.zeros(ENDINGS), "parent": np.zeros(2), "seen": np.zeros(4)}
-        for name, at, n in stored.mapInArrow(count, "name string, at long, n long").groupBy("name", "at").sum("n").collect():
-            found[name][at] = n
-        return found
+def learn(stored: DataFrame, buckets: int) -> Shared:
+    """Sample seatings sweep by sweep; only totals over all contexts return to the driver."""
+    spark = stored.sparkSession
 
-    first = totals(None)
-    once, twice, once_above, twice_above = first["seen"]
+    def add_up(shared: Shared | None) -> tuple[str, list[int]]:
+        def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for bucket in buckets_in(batches):
+                tables, above = np.minimum(bucket.count, 1), np.minimum(bucket.word_count, 1)
+                guests = np.bincount(bucket.word, tables)
+                seen = [(n == times).sum() for n in (bucket.count, guests) for times in (1, 2)]
+                if shared is not None:
+                    bucket.read_sums(shared)
+                    *_, (tables, above, _) = bucket.sample(shared)
+                per_context = [tables] if shared else [tables, bucket.count]
+                sums = np.stack([np.bincount(bucket.context, n).astype(np.int64) for n in per_context])
+                totals = [int(n) for n in (tables.sum(), above.sum(), (bucket.word_count > 0).sum(), bucket.count.sum(), *seen)]
+                for home, own in ranges(bucket.contexts, buckets):
+                    row = {"bucket": bucket.number, "home": home, "totals": totals}
+                    yield pa.RecordBatch.from_pylist([row | {"contexts": bucket.contexts[own].tobytes(), "sums": sums[:, own].tobytes()}])
+                    totals = [0] * len(totals)  # told once
+
+        path = new_work_path(spark, "context-tables")
+        told = stored.mapInArrow(tell, "bucket long, home long, totals array<long>, contexts binary, sums binary")
+        added = told.groupBy("home").applyInArrow(add_tables, "bucket long, home long, totals array<long>, sums binary")
+        added.repartition("bucket").write.partitionBy("bucket").parquet(path)
+        totals = spark.read.parquet(path).select(*(F.sum(F.col("totals")[n]) for n in range(8))).first()
+        return path, [n or 0 for n in totals]
+
+    path, totals = add_up(None)
+    _, _, vocabulary, tokens, once, twice, once_above, twice_above = totals
     discounts = tuple(np.clip([once / max(1, once + 2 * twice), once_above / max(1, once_above + 2 * twice_above)], 0.05, 0.95))
-    shared = Shared(first["customers"], int(first["parent"][1]), int(first["customers"].sum()), discounts)
-    state = first
+    shared = Shared(vocabulary, tokens, discounts)
     for sweep in range(SWEEPS + 1):
-        shared.tables.append(state["tables"])
-        shared.parent_tables.append(int(state["parent"][0]))
+        shared.sums.append(path)
+        shared.tables.append(totals[0])
+        shared.parent_tables.append(totals[1])
         if sweep < SWEEPS:
-            state = totals(shared)
+            path, totals = add_up(shared)
     return shared

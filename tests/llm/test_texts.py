@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from revlens.llm import pieces, secrets, token_files, web_archives
+from revlens.llm import language_model, pieces, secrets, token_files, web_archives
 from revlens.llm.contamination import find_benchmark_text
 from revlens.llm.language_model import score_texts
 from revlens.llm.near_duplicates import near_duplicate_groups
@@ -212,3 +212,18 @@ def test_language_model_beats_single_words(spark):
     assert len(rows) == len(texts) and sum(r.score for r in held) > 0.75 * sum(r.base_score for r in held)
     assert {r.doc_id: (r.n_tokens, r.n_known) for r in rows if r.doc_id > 199} == {200: (1, 1), 201: (1, 1), 202: (3, 3)}
     assert all(r.score == 0 for r in score_texts(docs_of(spark, texts[:3]), F.lit(False)).collect())
+
+
+def test_language_model_tells_words_with_equal_endings_apart(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 20_000)  # several blocks and buckets
+    rng = random.Random(6)
+    words = [f"{a}{b}ing" for a in "bdklmprst" for b in "aeiou"]
+    follow = {w: rng.sample(words, 2) for w in words}
+    texts = []
+    for _ in range(300):
+        text = [rng.choice(words)]
+        while len(text) < 40:
+            text.append(rng.choice(follow[text[-1]]))
+        texts.append(" ".join(text))
+    held = [r for r in score_texts(docs_of(spark, texts), F.col("doc_id") % 4 != 0).collect() if r.doc_id % 4 == 0]
+    assert len(held) == 75 and sum(r.score for r in held) > 0.4 * sum(r.base_score for r in held)
