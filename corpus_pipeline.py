@@ -24,9 +24,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = near_duplicate_groups(docs, shingle=3, max_bits=2)
-    return docs.join(groups.where("doc_id != component_id"), "doc_id", "left_anti")
+    """Keep one row of every near-duplicate group, that with the smallest id.
+
+    Ids may be missing or repeated, so rows are told apart by a number of their
+    own, stored with them because a second reading could number them otherwise.
+    """
+    path = new_work_path(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicate_groups(rows, shingle=3, max_bits=2, id_col="_row").withColumnRenamed("doc_id", "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

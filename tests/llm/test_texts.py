@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+from corpus_pipeline import keep_first_copies
 from revlens.llm import language_model, pieces, secrets, token_files, web_archives
 from revlens.llm.contamination import find_benchmark_text
 from revlens.llm.language_model import score_texts
@@ -84,6 +85,13 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert near_duplicate_groups(docs_of(spark, texts).limit(0), 3, 2).isEmpty()
 
 
+def test_one_row_of_every_group_is_kept_whatever_its_id(spark):
+    a, b, c = (" ".join(random.Random(seed).choices(WORDS, k=50)) for seed in (1, 2, 3))
+    rows = [(2, a), (1, a), (1, a), (None, a), (1, b), (None, c), (None, c)]
+    kept = keep_first_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (None, c)], key=str)
+
+
 def test_secrets_and_redaction(spark):
     # Made-up credentials; the digest and the UUID are not secrets.
     token = "q7Zx9Kp2Vb8Lm4Rt6Yw1Nc3Hd5Gf0Js"
