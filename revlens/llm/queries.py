@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,16 @@ from revlens.llm.contamination import find_benchmark_text
 from revlens.llm.language_model import score_texts
 from revlens.llm.near_duplicates import near_duplicate_groups
 from revlens.llm.neighbours import nearest_neighbours
+from revlens.llm.packing import pack_documents
 from revlens.llm.pieces import decode_pieces, encode_pieces
 from revlens.llm.quality import fit_quality, text_statistics
 from revlens.llm.secrets import joined, secret_spans
 from revlens.llm.sharding import shard_by_bytes
 from revlens.llm.token_files import read_token_files, write_token_files
+from revlens.llm.vector_codes import fit_codebooks
 from revlens.llm.web_archives import read_packages, write_packages
-from revlens.session import new_work_path
+from revlens.llm.whitening import fit_whitening
+from revlens.session import materialize, new_work_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -144,3 +148,49 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a language model that never saw the held-out seventh."""
     scored = score_texts(table(spark, data_dir, "documents"), id_fold(7) != 2)
     return scored.withColumn("held_out", id_fold(7) == 2)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences of at most 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(table(spark, data_dir, "documents"), 2048, tokenizer, end_id=0)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as 16 bytes, with the squared error of each and of all that share its label."""
+    rows, books = fit_codebooks(table(spark, data_dir, "embeddings"), parts=16, size=64, rounds=2, scale=256)
+    found = rows.select("vec_id", "label", books.encode(F.col("embedding")).alias("found"))
+    coded = materialize(found.select("vec_id", "label", "found.code", "found.error"))
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    hexadecimal = F.transform("code", lambda number: F.lower(F.lpad(F.hex(number), 2, "0")))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id",
+        F.array_join(hexadecimal, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding, a row each.
+
+    ``deviation`` is null where it exceeds 64 bits, which takes millions of rows.
+    """
+    rows, fitted = fit_whitening(table(spark, data_dir, "embeddings"), components=8, scale=1024, shift=100_000)
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fitted is None:
+        return spark.createDataFrame([], columns)
+    found = rows.select("vec_id", fitted.apply(F.col("embedding")).alias("found"))
+    return found.select(
+        "vec_id", F.expr("try_cast(found.deviation as long)").alias("deviation"), F.posexplode("found.whitened").alias("at", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.lit(fitted.explained.tolist()), F.col("at") + 1).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
