@@ -8,16 +8,21 @@ exactly, so approximate methods can miss pairs but never add or mis-score one.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from revlens.operators.components import connected_components
 from revlens.session import materialize
 
 MERSENNE_PRIME = 2147483647  # 2**31 - 1, modulus of the linear min-hash family
 MINHASH_SEED = 1234
 HYPERPLANE_SEED = 4321
+BITS = 60  # min-hash values that a long stands for when signatures are compared
 
 
 def set_pairs(df: DataFrame, entity_col: str, token_col: str) -> DataFrame:
@@ -128,6 +133,37 @@ def exact_similar_pairs(pairs: DataFrame, threshold: float = 0.5, measure: str =
     return verify_pairs(candidates, pairs, threshold, measure)
 
 
+def equal_sets(pairs: DataFrame) -> DataFrame:
+    """(entity, first): the smallest entity that has exactly the same tokens.
+
+    Sets are compared by their size and two independent 64-bit sums of token
+    hashes, which Spark adds up before the shuffle, so no set is gathered.
+    """
+    tokens = F.xxhash64("token"), F.xxhash64("token", F.lit(1))
+    of_set = pairs.groupBy("entity").agg(
+        F.count(F.lit(1)).alias("size"), F.bit_xor(tokens[0]).alias("x"), F.sum(tokens[1].cast("decimal(38,0)")).alias("y")
+    )
+    of_set = materialize(of_set)
+    first = of_set.groupBy("size", "x", "y").agg(F.min("entity").alias("first"))
+    return of_set.join(first, ["size", "x", "y"]).select("entity", "first")
+
+
+def similar_groups(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Groups of entities linked by a Jaccard similarity >= threshold, over chains of any length.
+
+    Returns entity, group_id (the smallest entity of the group) and
+    group_size, for entities with at least one link. Entities with equal sets
+    are one in the search, so thousands of copies cost no more than one.
+    """
+    copies = materialize(equal_sets(pairs))
+    single = copies.where("entity = first").select("entity")
+    links = exact_similar_pairs(materialize(pairs.join(single, "entity", "left_semi")), threshold, "jaccard")
+    roots = connected_components(links, "entity_a", "entity_b").withColumnRenamed("member", "first")
+    grouped = copies.join(roots, "first", "left").select("entity", F.coalesce("root", "first").alias("group_id"))
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
+    return grouped.join(sizes, "group_id").select("entity", "group_id", "group_size")
+
+
 # --- min-hash banding ------------------------------------------------------------------
 
 
@@ -196,6 +232,74 @@ def expected_minhash_recall(similarity: float, bands: int = 20, rows: int = 6) -
     return 1.0 - (1.0 - similarity**rows) ** bands
 
 
+def overlaps(pairs: DataFrame) -> DataFrame:
+    """Every pair of entities that share a token, with both set sizes: entity_a < entity_b, na, nb, n_common."""
+    sized = materialize(pairs.join(entity_sizes(pairs), "entity"))
+    left = sized.select("token", F.col("entity").alias("entity_a"), F.col("size").alias("na"))
+    right = sized.select("token", F.col("entity").alias("entity_b"), F.col("size").alias("nb"))
+    met = left.join(right, "token").where("entity_a < entity_b")
+    return met.groupBy("entity_a", "entity_b", "na", "nb").agg(F.count(F.lit(1)).alias("n_common"))
+
+
+def agreeing_rows(signatures: DataFrame, num_hashes: int) -> DataFrame:
+    """For pairs that agree on some min-hash value: ``agreed``, longs whose bits are the values they agree on.
+
+    The values are taken in turn, 60 to a long.
+    """
+    values = signatures.select("entity", F.posexplode("signature").alias("at", "value"))
+    left, right = (values.select(F.col("entity").alias(f"entity_{side}"), "at", "value") for side in "ab")
+    met = left.join(right, ["at", "value"]).where("entity_a < entity_b")
+    bit = F.expr(f"shiftleft(1L, at % {BITS})")
+    words = [F.sum(F.when(F.floor(F.col("at") / BITS) == word, bit).otherwise(0)) for word in range(-(-num_hashes // BITS))]
+    return met.groupBy("entity_a", "entity_b").agg(F.array(*words).alias("agreed"))
+
+
+def banding_curve(pairs: DataFrame, settings: list[tuple[int, int]], seed: int = MINHASH_SEED) -> DataFrame:
+    """Recall of min-hash banding by similarity, for several (bands, rows) of one signature.
+
+    All pairs with a common token count, in ten buckets of Jaccard similarity
+    with exact edges. Returns a row per setting and bucket: bands, band_rows,
+    bucket, pairs, found, recall and expected_recall, the mean of
+    1 - (1 - J^rows)^bands. The pairs are built once, whatever the number of
+    settings, and summed up before they leave a task.
+    """
+    num_hashes = max(bands * rows for bands, rows in settings)
+    agreed = agreeing_rows(materialize(minhash_signatures(pairs, num_hashes, seed)), num_hashes)
+    union = F.col("na") + F.col("nb") - F.col("n_common")
+    scored = overlaps(pairs).join(agreed, ["entity_a", "entity_b"], "left").select(
+        F.least(F.expr("10 * n_common div (na + nb - n_common)"), F.lit(9)).cast("int").alias("bucket"),
+        (F.col("n_common") / union).alias("j"),
+        "agreed",
+    )
+
+    def agrees(band: int, rows: int) -> Column:
+        wanted = ((1 << rows) - 1) << band * rows
+        words = ((at, wanted >> at * BITS & (1 << BITS) - 1) for at in range(-(-num_hashes // BITS)))
+        return reduce(and_, (F.col("agreed")[at].bitwiseAND(F.lit(mask)) == mask for at, mask in words if mask))
+
+    sums = [F.count(F.lit(1)).alias("pairs")]
+    for bands, rows in settings:
+        hit = reduce(or_, (agrees(band, rows) for band in range(bands)))
+        sums.append(F.count_if(hit).alias(f"found_{bands}_{rows}"))
+        sums.append(F.avg(1 - F.pow(1 - F.pow("j", F.lit(rows)), F.lit(bands))).alias(f"expected_{bands}_{rows}"))
+    every = pairs.sparkSession.range(10).select(F.col("id").cast("int").alias("bucket"))
+    buckets = every.join(scored.groupBy("bucket").agg(*sums), "bucket", "left")
+    rows_of = F.array(
+        *(
+            F.struct(
+                F.lit(bands).alias("bands"),
+                F.lit(rows).alias("band_rows"),
+                F.coalesce(f"found_{bands}_{rows}", F.lit(0)).alias("found"),
+                F.round(f"expected_{bands}_{rows}", 6).alias("expected_recall"),
+            )
+            for bands, rows in settings
+        )
+    )
+    return buckets.select("bucket", F.coalesce("pairs", F.lit(0)).alias("pairs"), F.inline(rows_of)).select(
+        "bands", "band_rows", "bucket", "pairs", "found", F.expr("try_divide(found, pairs)").alias("recall"), "expected_recall"
+    )
+
+
 # --- random-hyperplane search for cosine similarity -------------------------------------
 
 

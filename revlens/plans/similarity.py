@@ -27,6 +27,8 @@ from revlens.sources.readers import read_holdout, read_ratings, read_reviews, re
 from revlens.sources.sinks import write_triples
 
 THRESHOLD = 0.5
+#: Ways to cut 120 min-hash values into bands: (bands, rows).
+BANDINGS = [(60, 2), (40, 3), (30, 4), (24, 5), (20, 6), (15, 8), (12, 10)]
 
 ITEM_INDEX_SQL = """
 SELECT item_id, row_number() OVER (ORDER BY item_id) - 1 AS idx FROM (SELECT DISTINCT item_id FROM ratings)
@@ -61,6 +63,13 @@ EXACT_COSINE_ITEMS_SQL = _set_similarity_sql(_RATED, "cosine")
 EXACT_JACCARD_PRODUCTS_SQL = _set_similarity_sql(_REVIEWED, "jaccard", ("asin_a", "asin_b"))
 TRAINING_JACCARD_PAIRS_SQL = _set_similarity_sql(_TRAINING, "jaccard", with_common=False)
 
+SIMILAR_ITEM_GROUPS_SQL = f"""
+WITH RECURSIVE link AS (SELECT item_a AS a, item_b AS b FROM ({EXACT_JACCARD_ITEMS_SQL})),
+both_ways AS (SELECT a, b FROM link UNION ALL SELECT b, a FROM link),
+reached(a, b) AS (SELECT a, a FROM both_ways UNION SELECT r.a, w.b FROM reached r JOIN both_ways w ON w.a = r.b)
+SELECT a AS item_id, min(b) AS group_id, count(*) AS group_size FROM reached GROUP BY a
+"""
+
 # Training-split item pairs with Jaccard >= 0.5, for the restricted neighbour lists.
 _SIMILAR_CTE = """
 tp AS (SELECT DISTINCT item_id AS e, user_id AS t FROM train),
@@ -182,6 +191,17 @@ def cosine_lsh_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.recall_row(spark, THRESHOLD, exact, S.cosine_lsh_pairs(sets))
 
 
+def similar_item_groups(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Item numbers that name one product: items with similar rater sets, directly or through others."""
+    groups = S.similar_groups(_rated_sets(spark, data_dir), threshold)
+    return groups.withColumnRenamed("entity", "item_id")
+
+
+def jaccard_lsh_banding_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of item pairs that min-hash banding finds, by similarity, to choose bands and rows."""
+    return S.banding_curve(materialize(_rated_sets(spark, data_dir)), BANDINGS)
+
+
 # --- prediction restricted to similar items -----------------------------------------------
 
 

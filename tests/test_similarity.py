@@ -1,8 +1,12 @@
 """Similarity joins: hand-built sets, SQL for the exact joins, laws for LSH."""
 
+import random
+from itertools import combinations
+
 import pytest
 
 from revlens.operators import similarity as S
+from revlens.operators.components import connected_components
 from revlens.plans import similarity as J
 from tests.compare import assert_same_rows
 from tests.conftest import duck, sf_dir
@@ -79,6 +83,60 @@ def test_jaccard_recall_meets_banding_bound(spark):
         assert row.recall >= expected - 0.05
 
 
+def test_components_of_chains_cycles_and_stars(spark):
+    rng = random.Random(7)
+    chain = rng.sample(range(300), 300)
+    links = list(zip(chain, chain[1:], strict=False)) + [(1000 + i, 1001 + i) for i in range(90)]  # in random and in rising order
+    links += [(2000, 2000 + i) for i in range(1, 200)] + [(3000, 3001), (3001, 3002), (3002, 3000), (3001, 3000)]
+    links += [(4000, 4000)]  # linked to itself only: no group
+    rng.shuffle(links)
+    found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
+    assert len(found) == len({r.member for r in found}) == 300 + 91 + 200 + 3
+    assert {r.member // 1000 * 1000 for r in found if r.root != r.member // 1000 * 1000} == set()
+    assert connected_components(spark.createDataFrame([], "a string, b string"), "a", "b").isEmpty()
+
+
+def test_similar_groups_reach_over_dissimilar_members(spark):
+    # Each set shares 6 tokens with the next of 8, and none with the fifth after it; 40 copies of the last.
+    sets = {n: set(range(2 * n, 2 * n + 8)) for n in range(8)} | {100 + n: set(range(14, 22)) for n in range(40)}
+    sets |= {50: {900, 901}, 51: {901, 900}, 52: {902}}
+    rows = [(f"{name:03}", token) for name, tokens in sets.items() for token in tokens]
+    groups = S.similar_groups(S.set_pairs(spark.createDataFrame(rows, "item string, user long"), "item", "user"))
+    got = {r.entity: (r.group_id, r.group_size) for r in groups.collect()}
+    assert got == {f"{n:03}": ("000", 48) for n in [*range(8), *range(100, 140)]} | {"050": ("050", 2), "051": ("050", 2)}
+
+
+def test_banding_curve_counts_every_pair(spark):
+    rng = random.Random(3)
+    base = [rng.sample(range(5000), 30) for _ in range(60)]
+    sets = dict(enumerate(base)) | {60 + n: [*users[: rng.randint(3, 30)], *rng.sample(range(5000), rng.randint(0, 9))] for n, users in enumerate(base * 4)}
+    sets |= {900: [1, 2], 901: [1, 2], 902: list(range(6000, 6010)), 903: list(range(6003, 6010))}  # J = 1 and exactly 7/10
+    frame = spark.createDataFrame([(item, user) for item, users in sets.items() for user in users], "item long, user long")
+    rows = S.banding_curve(S.set_pairs(frame, "item", "user"), J.BANDINGS).collect()
+    assert len(rows) == 70
+    buckets = {n: [] for n in range(10)}
+    for a, b in combinations(map(set, sets.values()), 2):
+        if common := len(a & b):
+            buckets[min(9, 10 * common // len(a | b))].append(common / len(a | b))
+    for r in rows:
+        own = buckets[r.bucket]
+        assert r.pairs == len(own) and r.found <= r.pairs
+        if own:
+            want = sum(S.expected_minhash_recall(j, r.bands, r.band_rows) for j in own) / len(own)
+            assert r.expected_recall == pytest.approx(want, abs=1e-6) and r.recall == r.found / r.pairs
+            assert r.bucket < 5 or len(own) < 40 or abs(r.recall - want) <= 3 / len(own) ** 0.5
+        else:
+            assert r.recall is None and r.expected_recall is None
+
+
+def test_curve_agrees_with_the_banding_search(spark):
+    pairs = S.set_pairs(spark.read.parquet(f"{sf_dir('sf0.01')}/ratings.parquet"), "item_id", "user_id")
+    curve = S.banding_curve(pairs, [(20, 6), (40, 3)]).groupBy("bands").sum("found").collect()
+    signatures = S.minhash_signatures(pairs)
+    for bands, found in curve:
+        assert found == S.lsh_candidate_pairs(signatures, bands, 120 // bands).count()
+
+
 def test_dense_index(spark):
     idx = J.item_index(spark, sf_dir("sf0.01")).orderBy("item_id").collect()
     assert [r.idx for r in idx] == list(range(len(idx)))
@@ -94,6 +152,7 @@ def test_dense_index(spark):
         (J.exact_cosine_similar_items, J.EXACT_COSINE_ITEMS_SQL),
         (J.exact_jaccard_similar_products, J.EXACT_JACCARD_PRODUCTS_SQL),
         (J.training_jaccard_pairs, J.TRAINING_JACCARD_PAIRS_SQL),
+        (J.similar_item_groups, J.SIMILAR_ITEM_GROUPS_SQL),
         (J.top_item_neighbors_similar_only, J.TOP_ITEM_NEIGHBORS_SIMILAR_ONLY_SQL),
         (J.item_cf_similar_pairs_prediction, J.ITEM_CF_SIMILAR_PAIRS_PREDICTIONS_SQL),
         (J.item_cf_similar_pairs_accuracy, J.ITEM_CF_SIMILAR_PAIRS_ACCURACY_SQL),
