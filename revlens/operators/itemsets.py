@@ -5,12 +5,13 @@ absolute basket count compared with >=.
 
 Counting uses occurrence lists: level k keeps one row per (basket, frequent
 k-itemset contained in it). Extending a row appends every frequent item of the
-basket that sorts after the itemset's last item; the new itemsets are counted
-with a grouped count (combined map-side, so a popular itemset does not
-concentrate in one task) and only the frequent ones survive to the next level.
-Each basket's frequent items travel as one sorted array joined to the
-occurrence rows, so no step gathers all occurrences of a basket into one task.
-Every level is checkpointed, which keeps the iterative lineage short.
+basket that sorts after the itemset's last item. Pairs are counted on the way,
+without being stored. From size 3 on, candidates come first: only sets whose
+subsets are all frequent are stored and counted. Counts are combined map-side,
+so a popular itemset does not concentrate in one task. Each basket's frequent
+items travel as one sorted array joined to the occurrence rows, so no step
+gathers all occurrences of a basket into one task. Every level is
+checkpointed, which keeps the iterative lineage short.
 
 SON splits the baskets into chunks by a hash of the basket key. Pass one mines
 each chunk with the proportional threshold (count * total_baskets >=
@@ -29,6 +30,9 @@ from pyspark.sql import functions as F
 from revlens.functions.columns import itemset_text
 from revlens.session import materialize
 
+#: Fewest baskets of a chunk that make a set a candidate; with one or two, nearly every set would be.
+LOCAL_SUPPORT = 8
+
 
 def basket_items(df: DataFrame, basket_col: str, item_col: str) -> DataFrame:
     """Distinct (basket, item) rows with non-null keys."""
@@ -103,9 +107,9 @@ def _levels(pairs: DataFrame, threshold, keys: list[str], allowed=None, max_size
     while max_size is None or k < max_size:
         k += 1
         ext = _extend(occ, basket_arrays, keys)
-        if allowed is not None:
-            ext = ext.join(allowed(k), keys + ["items"], "left_semi")
-        ext = materialize(ext)
+        if allowed is not None or k > 2:
+            candidates = grown_sets(level.select(*keys, "items"), k, keys) if allowed is None else allowed(k)
+            ext = materialize(ext.join(candidates, keys + ["items"], "left_semi"))
         level = materialize(keep(ext.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("support"))))
         if level.isEmpty():
             return
@@ -179,6 +183,11 @@ def son_itemsets(pairs: DataFrame, support: int, n_chunks: int = 2) -> DataFrame
     return _union_all(levels, pairs)
 
 
+def son_chunks(support: int, most: int) -> int:
+    """At most ``most`` chunks, so few that a set needs ``LOCAL_SUPPORT`` baskets of a chunk to be a candidate."""
+    return max(1, min(most, support // LOCAL_SUPPORT))
+
+
 def apriori_candidates(frequent_pairs: DataFrame) -> DataFrame:
     """Size-3 itemsets all of whose 2-subsets are frequent pairs.
 
@@ -215,18 +224,20 @@ def given_supports(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     return _with_size(sets.join(supports, "items", "left").fillna(0, "support"))
 
 
-def grown_sets(frequent: DataFrame, size: int) -> DataFrame:
-    """All sets of ``size`` items whose subsets of one item less are all in ``frequent``."""
+def grown_sets(frequent: DataFrame, size: int, keys: list[str] | None = None) -> DataFrame:
+    """All sets of ``size`` items whose subsets of one item less are all in ``frequent``, for each of the ``keys``."""
+    keys = keys or []
     head = F.slice("items", 1, size - 2)
-    first = frequent.select(head.alias("head"), F.element_at("items", -1).alias("a"))
-    pairs = first.join(first.withColumnRenamed("a", "b"), "head").where("a < b")
-    grown = pairs.select(F.concat("head", F.array("a", "b")).alias("items"))
+    first = frequent.select(*keys, head.alias("head"), F.element_at("items", -1).alias("a"))
+    pairs = first.join(first.withColumnRenamed("a", "b"), [*keys, "head"]).where("a < b")
+    grown = pairs.select(*keys, F.concat("head", F.array("a", "b")).alias("items"))
     if size == 2:
         return grown
     # The subsets without the last or the second last item are the two that were joined.
     subsets = F.transform(F.sequence(F.lit(0), F.lit(size - 3)), lambda n: F.filter("items", lambda _, at: at != n))
-    checked = grown.select(F.col("items").alias("grown"), F.explode(subsets).alias("items")).join(frequent, "items")
-    return checked.groupBy(F.col("grown").alias("items")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == size - 2).drop("n")
+    checked = grown.select(*keys, F.col("items").alias("grown"), F.explode(subsets).alias("items")).join(frequent, [*keys, "items"])
+    counted = checked.groupBy(*keys, F.col("grown").alias("items")).agg(F.count(F.lit(1)).alias("n"))
+    return counted.where(F.col("n") == size - 2).drop("n")
 
 
 def candidate_supports(pairs: DataFrame, support: int) -> DataFrame:

@@ -8,6 +8,7 @@ exactly, so approximate methods can miss pairs but never add or mis-score one.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from operator import and_, or_
 
@@ -22,7 +23,7 @@ from revlens.session import materialize
 MERSENNE_PRIME = 2147483647  # 2**31 - 1, modulus of the linear min-hash family
 MINHASH_SEED = 1234
 HYPERPLANE_SEED = 4321
-BITS = 60  # min-hash values that a long stands for when signatures are compared
+BITS = 60  # bits of a signature, or min-hash values compared, that are kept in one long
 
 
 def set_pairs(df: DataFrame, entity_col: str, token_col: str) -> DataFrame:
@@ -306,20 +307,35 @@ def banding_curve(pairs: DataFrame, settings: list[tuple[int, int]], seed: int =
 def hyperplane_bits(pairs: DataFrame, num_bits: int = 100, seed: int = HYPERPLANE_SEED) -> DataFrame:
     """Per entity: ``bits``, the signs of its 0/1 vector against random hyperplanes.
 
-    Hyperplane k gives token t the weight +1 or -1 from a seeded hash of
-    (k, t); bit k is 1 when the entity's weight sum is >= 0. Rows are
-    expanded to (entity, k) and summed with a grouped aggregate, which Spark
-    combines map-side, so the shuffle carries at most num_bits partial sums
-    per entity and task.
+    Hyperplane k gives token t the weight +1 or -1 from a bit of a seeded hash
+    of t; bit k is 1 when the entity's weight sum is >= 0. One grouped
+    aggregation with ``num_bits`` sum columns, which Spark combines map-side.
     """
-    salts = [int(s) for s in np.random.default_rng(seed).integers(1, 2**31 - 1, size=num_bits)]
-    salt_table = F.array(*[F.lit(s).cast("long") for s in salts])
-    expanded = pairs.select("entity", "token", F.posexplode(salt_table).alias("k", "salt"))
-    sign = F.when(F.pmod(F.xxhash64(F.col("token"), F.col("salt")), F.lit(2)) == 0, F.lit(1)).otherwise(F.lit(-1))
-    sums = expanded.groupBy("entity", "k").agg(F.sum(sign).alias("s"))
-    return sums.groupBy("entity").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("k", "s"))), lambda x: (x["s"] >= 0).cast("int")).alias("bits")
-    )
+    salts = [int(s) for s in np.random.default_rng(seed).integers(1, 2**31 - 1, size=-(-num_bits // 64))]
+    hashed = pairs.select("entity", *(F.xxhash64("token", F.lit(salt)).alias(f"h{n}") for n, salt in enumerate(salts)))
+    # A sum of weights is >= 0 when at least half of the hash bits are 1.
+    ones = [F.sum(F.shiftright(f"h{k // 64}", k % 64).bitwiseAND(F.lit(1))).alias(f"n{k}") for k in range(num_bits)]
+    sums = hashed.groupBy("entity").agg(F.count(F.lit(1)).alias("size"), *ones)
+    return sums.select("entity", F.array(*((2 * F.col(f"n{k}") >= F.col("size")).cast("int") for k in range(num_bits))).alias("bits"))
+
+
+def packed_bits(order: list[int]) -> Column:
+    """The ``bits`` of an entity in the given order, 60 to a long; such arrays sort like bit strings."""
+
+    def pack(places: list[int]) -> Column:
+        return F.aggregate(F.lit(places), F.lit(0).cast("long"), lambda packed, at: 2 * packed + F.col("bits")[at])
+
+    return F.array(*(pack(order[at : at + BITS]) for at in range(0, len(order), BITS)))
+
+
+def most_differing_bits(threshold: float, num_bits: int) -> int:
+    """Bits in which two vectors of this cosine differ at most, but for one pair in forty.
+
+    A hyperplane parts two vectors with a probability in proportion to their
+    angle; two standard deviations are added.
+    """
+    share = math.acos(threshold) / math.pi
+    return math.floor(num_bits * share + 2 * math.sqrt(num_bits * share * (1 - share)))
 
 
 def global_rank(df: DataFrame, group_col: str, order_cols: list[str], rank_col: str = "rank") -> DataFrame:
@@ -373,27 +389,28 @@ def cosine_lsh_pairs(
     by entity) and every entity is paired with the next ``window`` entities.
     The window pairs come from an equi-join on rank blocks of size
     ``window``: an entity meets its own block and the next one, so each entity
-    produces at most 2 * window rows per permutation.
+    produces at most 2 * window rows per permutation. Pairs whose signatures
+    differ in more bits than similar vectors do are dropped before their exact
+    scores are computed.
     """
     bits = materialize(hyperplane_bits(pairs, num_bits, seed))
     rng = np.random.default_rng(seed + 1)
     orders = [rng.permutation(num_bits).tolist() for _ in range(permutations)]
-    # Each permuted signature is an array<int> read through a literal index
-    # array; arrays compare lexicographically, so they sort like bit strings.
-    keys = F.array(
-        *[F.transform(F.array(*[F.lit(int(j)) for j in order]), lambda i: F.col("bits")[i]) for order in orders]
-    )
-    keyed = bits.select("entity", F.posexplode(keys).alias("perm", "key"))
+    keys = F.array(*(packed_bits(order) for order in orders))
+    code = packed_bits(list(range(num_bits)))
+    keyed = bits.select("entity", code.alias("code"), F.posexplode(keys).alias("perm", "key"))
     ranked = global_rank(keyed, "perm", ["key", "entity"])
-    blocked = ranked.select("perm", "entity", "rank", F.floor(F.col("rank") / window).cast("long").alias("block"))
-    left = blocked.select("perm", "block", F.col("entity").alias("e1"), F.col("rank").alias("r1"))
-    right_same = blocked.select("perm", "block", F.col("entity").alias("e2"), F.col("rank").alias("r2"))
-    right_next = blocked.select(
-        "perm", (F.col("block") - 1).alias("block"), F.col("entity").alias("e2"), F.col("rank").alias("r2")
+    blocked = ranked.select("perm", "entity", "code", "rank", F.floor(F.col("rank") / window).cast("long").alias("block"))
+    left, right_same = (
+        blocked.select("perm", "block", F.col("entity").alias(f"e{n}"), F.col("rank").alias(f"r{n}"), F.col("code").alias(f"c{n}"))
+        for n in (1, 2)
     )
-    right = right_same.unionByName(right_next)
+    right = right_same.unionByName(right_same.withColumn("block", F.col("block") - 1))
+    differing = sum(F.bit_count(F.col("c1")[at].bitwiseXOR(F.col("c2")[at])) for at in range(-(-num_bits // BITS)))
     near = left.join(right, ["perm", "block"]).where(
-        (F.col("r2") > F.col("r1")) & (F.col("r2") - F.col("r1") <= window)
+        (F.col("r2") > F.col("r1"))
+        & (F.col("r2") - F.col("r1") <= window)
+        & (differing <= most_differing_bits(threshold, num_bits))
     )
     candidates = near.select(
         F.least("e1", "e2").alias("entity_a"), F.greatest("e1", "e2").alias("entity_b")

@@ -210,11 +210,18 @@ def _report(spark: SparkSession, itemsets: DataFrame, out_dir: str | None, name:
     return report
 
 
+def _son_itemsets(pairs: DataFrame, fraction: float, support: int | None) -> DataFrame:
+    wanted = _support(pairs, fraction, support)
+    return I.son_itemsets(pairs, wanted, I.son_chunks(wanted, SON_CHUNKS))
+
+
 def son_user_basket_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, support: int | None = None) -> DataFrame:
     """Frequent product sets over reviewer baskets as the one-line-per-size text report."""
-    return _report(spark, frequent_itemsets_user_baskets(spark, data_dir, support), out_dir, "son_user_baskets")
+    found = _son_itemsets(_reviewer_pairs(spark, data_dir), USER_BASKET_SUPPORT, support)
+    return _report(spark, found, out_dir, "son_user_baskets")
 
 
 def son_product_basket_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, support: int | None = None) -> DataFrame:
     """Frequent reviewer sets over product baskets as the one-line-per-size text report."""
-    return _report(spark, frequent_itemsets_product_baskets(spark, data_dir, support), out_dir, "son_product_baskets")
+    found = _son_itemsets(_product_pairs(spark, data_dir), PRODUCT_BASKET_SUPPORT, support)
+    return _report(spark, found, out_dir, "son_product_baskets")

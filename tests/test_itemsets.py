@@ -180,3 +180,7 @@ def test_report_job_writes_text(spark, scratch_dir):
     rows = J.son_product_basket_report(spark, sf_dir("sf0.01"), out_dir=out).collect()
     lines = [r.value for r in spark.read.text(out).collect()]
     assert lines == [r.line for r in sorted(rows, key=lambda r: r["size"])]
+
+
+def test_son_uses_fewer_chunks_for_low_supports():
+    assert [I.son_chunks(support, 4) for support in (1, 15, 16, 24, 1000)] == [1, 1, 2, 3, 4]

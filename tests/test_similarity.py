@@ -74,6 +74,18 @@ def test_lsh_results_are_subsets_with_exact_scores(spark, sf):
     assert all(exact_c[k] >= exact[k] for k in exact)
 
 
+def test_cosine_search_finds_most_pairs(spark):
+    # 150 pairs of sets at a cosine of 0.5 or little more, where a signature says least.
+    rng = random.Random(11)
+    rows = []
+    for n in range(150):
+        tokens = rng.sample(range(10**6), 40 + n)
+        half = len(tokens) // 2 + 1
+        rows += [(2 * n, t) for t in tokens] + [(2 * n + 1, t) for t in [*tokens[:half], *rng.sample(range(10**6, 2 * 10**6), len(tokens) - half)]]
+    found = S.cosine_lsh_pairs(S.set_pairs(spark.createDataFrame(rows, "item long, user long"), "item", "user")).count()
+    assert 135 <= found <= 150
+
+
 def test_jaccard_recall_meets_banding_bound(spark):
     row = J.jaccard_lsh_recall(spark, sf_dir("sf0.1")).collect()[0]
     exact = [r.similarity for r in J.exact_jaccard_similar_items(spark, sf_dir("sf0.1")).collect()]
