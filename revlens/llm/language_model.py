@@ -31,7 +31,7 @@ from revlens.llm.arrays import Numbering, offsets, sum_per_item
 from revlens.llm.storage import open_storage
 from revlens.session import new_work_path
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 END = b"\n"  # closes every text; no word holds a line feed
 SWEEPS = 3
 BURN_IN = 1
@@ -183,7 +183,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     never seen in training counts as the one unknown word.
 
     Null and empty texts consist of their end. Repeated rows are scored each.
-    Without training rows every score is 0.
+    Without training rows every score is 0; an empty table gives no rows.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("training"), text.alias("text"))
@@ -231,7 +231,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     lists = "bucket long, " + ", ".join(f"{c.split()[0]} array<{c.split()[1]}>" for c in request.split(", ") if "bucket" not in c)
     path = new_work_path(docs.sparkSession, "word-buckets")
     asked.groupBy("bucket").applyInArrow(gather, lists).write.parquet(path)
-    stored = docs.sparkSession.read.parquet(path)
+    stored = docs.sparkSession.read.schema(lists).parquet(path)
     shared = learn(stored, blocks)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -316,7 +316,8 @@ def learn(stored: DataFrame, buckets: int) -> Shared:
         told = stored.mapInArrow(tell, "bucket long, home long, totals array<long>, contexts binary, sums binary")
         added = told.groupBy("home").applyInArrow(add_tables, "bucket long, home long, totals array<long>, sums binary")
         added.repartition("bucket").write.partitionBy("bucket").parquet(path)
-        totals = spark.read.parquet(path).select(*(F.sum(F.col("totals")[n]) for n in range(8))).first()
+        sums = spark.read.schema("totals array<long>").parquet(path)  # there is no file without texts
+        totals = sums.select(*(F.sum(F.col("totals")[n]) for n in range(8))).first()
         return path, [n or 0 for n in totals]
 
     path, totals = add_up(None)

@@ -120,15 +120,18 @@ def partition_sums(rows: DataFrame, sums: Callable[[np.ndarray, np.ndarray], np.
 def fit_quality(labelled: DataFrame, stats_col: str = "stats", label_col: str = "label") -> QualityModel:
     """Fit the score on rows with text statistics and a label of 0 or 1; other labels are left out.
 
-    All labelled rows count. Raises ValueError when there is none. The driver
-    sees only sums of fixed size.
+    All labelled rows count. Without any, every text scores one half. The
+    driver sees only sums of fixed size.
     """
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(
         F.col(stats_col).alias("stats"), F.col(label_col).cast("double").alias("label")
     )
     rows = materialize(rows)
     if rows.isEmpty():
-        raise ValueError("no labelled rows to learn quality from")
+        size, half = len(statistics(b"")), np.full(2, 0.5)
+        undecided = np.append(np.zeros(FEATURES), 0.5)
+        waves = np.zeros((size, FEATURES)), np.zeros(FEATURES)
+        return QualityModel(np.zeros(size), np.ones(size), *waves, undecided, np.array([0.0, 1.0]), half)
     moments = partition_sums(rows, lambda x, _: np.stack([np.full(x.shape[1], len(x)), x.sum(0), (x * x).sum(0)]))
     n, first, second = moments.reshape(3, -1)
     center = first / n

@@ -32,6 +32,7 @@ from revlens.session import materialize
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 DOCUMENTS_AT_ONCE = 1000
 TOGETHER = 64  # words encoded as one text
+KNOWN_WORDS = 1 << 20  # encoded words kept by a process; about 200 MB
 
 
 class WordEncoder:
@@ -78,7 +79,7 @@ class WordEncoder:
 @lru_cache(maxsize=2)
 def word_ids(tokenizer_path: str) -> WordTable:
     """The process's table of words encoded by a tokenizers file."""
-    return WordTable(WordEncoder(tokenizer_path))
+    return WordTable(WordEncoder(tokenizer_path), KNOWN_WORDS)
 
 
 def write_token_files(

@@ -13,7 +13,7 @@ import numpy as np
 
 from revlens.llm.arrays import Numbering, offsets
 
-#: Words kept; about 100 MB. A full table starts anew, which costs only time.
+#: Words kept unless told otherwise; about 100 MB. A full table starts anew, which costs only time.
 CAPACITY = 1 << 19
 #: Texts encoded at once.
 PORTION = 500
@@ -22,8 +22,8 @@ PORTION = 500
 class WordTable:
     """Looks up the ids of words; ``encode`` computes those of new words, in order."""
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[list[int]]]) -> None:
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[list[int]]], capacity: int = CAPACITY) -> None:
+        self.encode, self.capacity = encode, capacity
         self.clear()
 
     def clear(self) -> None:
@@ -33,7 +33,7 @@ class WordTable:
 
     def ids(self, texts: Iterable[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some texts, given as words, and where each text's ids begin and end."""
-        if len(self.numbers) > CAPACITY:
+        if len(self.numbers) > self.capacity:
             self.clear()
         numbered = [self.numbers.of(words) for words in texts]
         new = list(self.encode(list(islice(self.numbers, len(self.starts) - 1, None))))

@@ -138,8 +138,8 @@ def test_quality_separates_held_out_texts(spark):
     model = fit_quality(learned.withColumn("stats", text_statistics(F.col("text"))))
     scores = spark.createDataFrame([*rows[1::2], (None, None), ("", None)], "text string, label int").select("label", model.score(F.col("text")).alias("p"))
     assert all(0 <= r.p <= 1 and (r.label is None or (r.p > 0.5) == r.label) for r in scores.collect())
-    with pytest.raises(ValueError):
-        fit_quality(spark.createDataFrame([], "stats array<double>, label int"))
+    undecided = fit_quality(spark.createDataFrame([], "stats array<double>, label int"))
+    assert {row[0] for row in docs_of(spark, made_up_texts()).select(undecided.score(F.col("text"))).collect()} == {0.5}
 
 
 def test_token_files_round_trip(spark, scratch_dir):
