@@ -47,6 +47,16 @@ def ranges(hashes: np.ndarray, count: int) -> Iterator[tuple[int, slice]]:
         yield n, slice(at[n], at[n + 1])
 
 
+def shortened(hashes: np.ndarray) -> bytes:
+    """The upper 40 bits of each hash, enough to tell contexts apart: of 30 million words, about 400 share theirs."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def lengthened(short: bytes) -> np.ndarray:
+    """Hashes from their upper 40 bits, the others zero."""
+    return np.pad(np.frombuffer(short, np.uint8).reshape(-1, 5), ((0, 0), (3, 0))).view("<u8").ravel()
+
+
 @dataclass
 class Block:
     """The distinct (word, context) pairs of a block of texts, words ordered by hash."""
@@ -119,12 +129,9 @@ class Bucket:
         _, place = np.unique(np.concatenate(words), return_inverse=True)
         shift = np.split(place, np.cumsum([len(w) for w in words])[:-1])
         sizes = [np.frombuffer(r["sizes"], np.int32) for r in requests]
-        contexts = [np.frombuffer(r["contexts"], np.uint64) for r in requests]
-        self.contexts, met = np.unique(np.concatenate(contexts), return_inverse=True)
-        met = np.split(met, np.cumsum([len(c) for c in contexts])[:-1])
-        before = [m[np.frombuffer(r["places"], np.int32)] for m, r in zip(met, requests, strict=True)]
-        keys = [np.repeat(s, n) * len(self.contexts) + c for s, n, c in zip(shift, sizes, before, strict=True)]
-        self.pairs, self.pair_of = np.unique(np.concatenate(keys), return_inverse=True)
+        self.contexts, before = np.unique(lengthened(b"".join(r["contexts"] for r in requests)), return_inverse=True)
+        eaten = np.concatenate([np.repeat(s, n) for s, n in zip(shift, sizes, strict=True)])
+        self.pairs, self.pair_of = np.unique(eaten * len(self.contexts) + before, return_inverse=True)
         counts = np.concatenate([np.frombuffer(r["counts"], np.int32) for r in requests])
         self.count = np.bincount(self.pair_of, counts, len(self.pairs)).astype(np.int64)
         self.word, self.context = np.divmod(self.pairs, len(self.contexts))
@@ -206,21 +213,19 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         block, asked = block_of(table), []
         for bucket, words, pairs in block.parts(blocks):
             word, context = np.divmod(block.pairs[pairs], len(block.words))
-            contexts, places = np.unique(context, return_inverse=True)
             asked.append(
                 {
                     "block": table["block"][0].as_py(),
                     "bucket": bucket,
                     "words": block.words[words].tobytes(),
                     "sizes": np.bincount(word - words.start, minlength=words.stop - words.start).astype(np.int32).tobytes(),
-                    "contexts": block.words[contexts].tobytes(),
-                    "places": places.astype(np.int32).tobytes(),
+                    "contexts": shortened(block.words[context]),
                     "counts": block.training[pairs].astype(np.int32).tobytes(),
                 }
             )
         return pa.Table.from_pylist(asked)
 
-    request = "block long, bucket long, words binary, sizes binary, contexts binary, places binary, counts binary"
+    request = "block long, bucket long, words binary, sizes binary, contexts binary, counts binary"
     asked = dealt.groupBy("block").applyInArrow(ask, request)
 
     def gather(table: pa.Table) -> pa.Table:
