@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import count
 
 import numpy as np
@@ -17,6 +17,14 @@ def raw_texts(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.to_pylist()]
 
 
+def characters_before(text: bytes) -> Sequence[int]:
+    """For every byte of a UTF-8 text, and for its end, the number of characters before it."""
+    if text.isascii():
+        return range(len(text) + 1)
+    starts = (np.frombuffer(text, np.uint8) & 0xC0) != 0x80
+    return np.concatenate([[0], np.cumsum(starts)])
+
+
 def offsets(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     """Start of every item in the concatenation, and the total length at the end."""
     sizes = lengths if isinstance(lengths, np.ndarray) else np.fromiter(lengths, np.int64)

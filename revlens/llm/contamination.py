@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from revlens.llm.arrays import offsets, raw_texts
+from revlens.llm.arrays import characters_before, offsets, raw_texts
 
 WINDOW = 13
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -182,9 +182,11 @@ def occurrences(text: np.ndarray, phrases: Phrases) -> tuple[np.ndarray, np.ndar
 
 def character_spans(text: bytes, runs: list[dict[str, int]]) -> list[dict[str, int]]:
     """Character spans of runs of words."""
-    places = [m.span() for m in WORD.finditer(text)] if runs else []
+    if not runs:
+        return []
+    places, character = [m.span() for m in WORD.finditer(text)], characters_before(text)
     edges = [(places[run["start"]][0], places[run["end"] - 1][1]) for run in runs]
-    return [{"start": len(text[:a].decode()), "end": len(text[:b].decode())} for a, b in edges]
+    return [{"start": int(character[a]), "end": int(character[b])} for a, b in edges]
 
 
 def search_batch(texts: list[bytes], phrases: Phrases, earlier: list[dict | None]) -> list[dict]:

@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from revlens.llm.arrays import raw_texts
+from revlens.llm.arrays import characters_before, raw_texts
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(
@@ -118,9 +118,9 @@ def find_secrets(text: bytes, tokens: tiktoken.Encoding) -> list[dict]:
         for first, last in random_parts(text[start:end], tokens):
             if not any(a < start + last and start + first < b for a, b, _ in known):
                 found.append((start + first, start + last, 3))
-    character = (lambda at: at) if text.isascii() else (lambda at: len(text[:at].decode()))
+    character = characters_before(text) if found else []
     ordered = sorted(found, key=lambda span: (span[0], span[2]))
-    return [{"kind": KINDS[kind], "start": character(a), "end": character(b)} for a, b, kind in ordered]
+    return [{"kind": KINDS[kind], "start": int(character[a]), "end": int(character[b])} for a, b, kind in ordered]
 
 
 def secret_spans(text: Column, vocabulary_path: str | None = None) -> Column:

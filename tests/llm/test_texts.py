@@ -235,3 +235,9 @@ def test_language_model_tells_words_with_equal_endings_apart(spark, monkeypatch)
         texts.append(" ".join(text))
     held = [r for r in score_texts(docs_of(spark, texts), F.col("doc_id") % 4 != 0).collect() if r.doc_id % 4 == 0]
     assert len(held) == 75 and sum(r.score for r in held) > 0.4 * sum(r.base_score for r in held)
+
+
+def test_spans_of_long_texts_count_characters():
+    text = "é漢 password=hunter2 " * 20_000  # made up for the test
+    found = secrets.find_secrets(text.encode(), secrets.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    assert len(found) == 20_000 and all(text[s["start"] : s["end"]] == "password=hunter2" for s in found)
