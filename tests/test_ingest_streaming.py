@@ -116,6 +116,27 @@ def test_product_average_stream_restart(spark, scratch_dir):
         assert got[k][0] == n and (avg is None and got[k][1] is None or got[k][1] == pytest.approx(avg))
 
 
+@pytest.mark.parametrize("snapshot_every", [1, 2, 20])
+def test_latest_ratings_stream_in_any_split(spark, scratch_dir, snapshot_every):
+    ratings = spark.read.parquet(f"{sf_dir('odd')}/ratings.parquet")
+    expected = sorted(map(tuple, latest_ratings(G.split_ratings(ratings)[0]).collect()))
+    landing, table = f"{scratch_dir}/landing", f"{scratch_dir}/table"
+
+    def run(checkpoint):
+        path = f"{scratch_dir}/{checkpoint}"
+        jobs.run_to_completion(
+            jobs.start_latest_ratings_stream(spark, landing, table, path, max_files_per_trigger=1, snapshot_every=snapshot_every)
+        )
+        return sorted(map(tuple, jobs.read_latest_ratings_table(spark, table).collect()))
+
+    newest_first = ratings.orderBy(F.desc("ts")).collect()
+    for part in (newest_first[::2], newest_first[1::2]):  # the second part arrives after a stop
+        spark.createDataFrame(part, ratings.schema).repartition(2).write.mode("append").parquet(landing)
+        found = run("checkpoint")
+    assert found == expected
+    assert run("lost checkpoint") == expected  # all batches are replayed over the table
+
+
 def test_als_beats_global_mean_and_drops_cold_pairs(spark):
     # Planted rank-2 preferences: users and items in two taste groups.
     rng = random.Random(3)
