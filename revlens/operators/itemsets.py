@@ -286,3 +286,29 @@ def itemset_report(itemsets: DataFrame) -> DataFrame:
     ordered by that text and separated by ', '."""
     texts = itemsets.select("size", itemset_text(F.col("items")).alias("text"))
     return texts.groupBy("size").agg(F.array_join(F.array_sort(F.collect_list("text")), ", ").alias("line"))
+
+
+def recommend_by_rules(pairs: DataFrame, rules: DataFrame) -> DataFrame:
+    """What association rules suggest to every basket: basket, item, confidence and n_rules.
+
+    A rule applies to baskets that hold its whole antecedent but not its
+    consequent. ``confidence`` is the highest among the ``n_rules`` that apply.
+    Only items named in rules matter, so baskets are first reduced to those;
+    each different rest is matched once, however many baskets share it.
+    """
+    named = rules.select(F.explode(F.concat("antecedent", F.array("consequent"))).alias("item")).distinct()
+    held = F.array_sort(F.collect_list("item")).alias("held")
+    baskets = materialize(pairs.join(named, "item", "left_semi").groupBy("basket").agg(held))
+    members = materialize(baskets.select("held").distinct().select("held", F.explode("held").alias("item")))
+
+    # A rule is looked for only where the rarest item of its antecedent is.
+    popularity = members.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    parts = rules.select("antecedent", F.explode("antecedent").alias("item")).distinct().join(popularity, "item")
+    rarest = parts.groupBy("antecedent").agg(F.min(F.struct("n", "item")).getField("item").alias("item"))
+    found = members.join(rules.join(rarest, "antecedent"), "item").where(
+        (F.size(F.array_except("antecedent", "held")) == 0) & ~F.array_contains("held", F.col("consequent"))
+    )
+    suggested = found.groupBy("held", F.col("consequent").alias("item")).agg(
+        F.max("confidence").alias("confidence"), F.count(F.lit(1)).alias("n_rules")
+    )
+    return baskets.join(suggested, "held").select("basket", "item", "confidence", "n_rules")

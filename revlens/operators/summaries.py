@@ -11,7 +11,7 @@ over all (review, metadata row) pairings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.columns import is_valid_brand
@@ -69,3 +69,33 @@ def avg_rating_by_brand(reviews: DataFrame, meta: DataFrame) -> DataFrame:
     return brand_rating_sums(reviews, meta).select(
         "brand", F.try_divide(F.col("rating_sum"), F.col("n_rated")).alias("rating_avg")
     )
+
+
+def category_products(meta: DataFrame) -> DataFrame:
+    """Every category a product belongs to, once each: all beginnings of its category paths.
+
+    Paths that are null, empty or contain a null are ignored.
+    """
+    path = F.col("categories")
+    whole = meta.where((F.size(path) > 0) & F.forall(path, lambda name: name.isNotNull())).select("asin", "categories").distinct()
+    beginnings = F.transform(F.sequence(F.lit(1), F.size(path)), lambda n: F.slice(path, 1, n))
+    return whole.select("asin", F.explode(beginnings).alias("category")).distinct()
+
+
+def top_products_by_category(reviews: DataFrame, meta: DataFrame, k: int = 10) -> DataFrame:
+    """The k best-rated products of every category.
+
+    A product's average is drawn towards the mean of its category by as many
+    imagined ratings of that mean as a product of the category has on average,
+    so a few good ratings don't outdo many. Ties go to the smaller asin.
+    """
+    rated = product_rating_sums(reviews).where(F.col("n_rated") > 0)
+    members = category_products(meta).join(rated, "asin")
+    totals = members.groupBy("category").agg(
+        (F.sum("rating_sum") / F.sum("n_rated")).alias("mean"), F.avg("n_rated").alias("weight")
+    )
+    score = (F.col("weight") * F.col("mean") + F.col("rating_sum")) / (F.col("weight") + F.col("n_rated"))
+    scored = members.join(totals, "category").select("category", "asin", F.col("n_rated").alias("n_ratings"), score.alias("score"))
+    best_first = Window.partitionBy("category").orderBy(F.round("score", 9).desc(), "asin")
+    ranked = scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    return ranked.select("category", "rank", "asin", "n_ratings", "score")

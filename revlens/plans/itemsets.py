@@ -184,13 +184,25 @@ def apriori_candidate_supports(spark: SparkSession, data_dir: str, support: int
 # --- uses of itemsets ---------------------------------------------------------------------
 
 
+def _rules(pairs: DataFrame, support: int | None, min_confidence: float) -> DataFrame:
+    found = I.apriori_itemsets(pairs, _support(pairs, USER_BASKET_SUPPORT, support))
+    return I.association_rules(found, I.count_baskets(pairs), min_confidence)
+
+
 def association_rules(
     spark: SparkSession, data_dir: str, support: int | None = None, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Which product reviewers of some products also review, with confidence and lift."""
+    return _rules(_reviewer_pairs(spark, data_dir), support, min_confidence)
+
+
+def association_rule_recommendations(
+    spark: SparkSession, data_dir: str, support: int | None = None, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Products that association rules suggest to every reviewer, given the products reviewed so far."""
     pairs = _reviewer_pairs(spark, data_dir)
-    found = I.apriori_itemsets(pairs, _support(pairs, USER_BASKET_SUPPORT, support))
-    return I.association_rules(found, I.count_baskets(pairs), min_confidence)
+    found = I.recommend_by_rules(pairs, materialize(_rules(pairs, support, min_confidence)))
+    return found.select(F.col("basket").alias("reviewer_id"), F.col("item").alias("asin"), "confidence", "n_rules")
 
 
 def bought_together_support(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import neighborhood as N
 from revlens.operators import prepare as P
+from revlens.operators.biases import fit_biases, predict_biases
 from revlens.operators.evaluate import evaluate_predictions
 from revlens.operators.pairs import pearson_weights
 from revlens.plans.common import load_training, output_dir, publish
@@ -259,3 +260,9 @@ def user_cf_topk_sweep(spark: SparkSession, data_dir: str, max_k: int = 10) -> D
     return errors.groupBy("k").agg(
         F.count(F.lit(1)).alias("scored"), F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse")
     )
+
+
+def rating_bias_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predictions from the mean rating and one offset per user and item, with reports."""
+    train, holdout = load_training(spark, data_dir)
+    return write_prediction_outputs(spark, predict_biases(fit_biases(train), holdout), holdout, out_dir, "rating_bias")

@@ -31,6 +31,18 @@ WHERE m.brand IS NOT NULL AND m.brand <> '' AND m.brand <> 'null'
 GROUP BY m.brand ORDER BY m.brand
 """
 
+TOP_PRODUCTS_BY_CATEGORY_SQL = """
+WITH paths AS (SELECT asin, categories, unnest(range(1, len(categories) + 1)) AS n FROM product_meta
+               WHERE list_aggregate(categories, 'count') = len(categories)),
+members AS (SELECT DISTINCT asin, categories[1:n] AS category FROM paths),
+rated AS (SELECT asin, count(overall) AS n_ratings, sum(overall) AS total FROM reviews GROUP BY asin HAVING count(overall) > 0),
+drawn AS (SELECT category, asin, n_ratings, total, avg(n_ratings) OVER c AS m, sum(total) OVER c / sum(n_ratings) OVER c AS mean
+          FROM members JOIN rated USING (asin) WINDOW c AS (PARTITION BY category)),
+scored AS (SELECT category, asin, n_ratings, (m * mean + total) / (m + n_ratings) AS score FROM drawn)
+SELECT category, row_number() OVER (PARTITION BY category ORDER BY round(score, 9) DESC, asin) AS rank, asin, n_ratings, score
+FROM scored QUALIFY rank <= 10
+"""
+
 
 def valid_brand_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metadata rows with a usable brand, as the brand summary needs them."""
@@ -56,3 +68,8 @@ def brand_average_report(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     write_summary_csv(result, output_dir(spark, out_dir, "brand_average"), order_by=["brand"])
     return result
+
+
+def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated products of every category and subcategory."""
+    return S.top_products_by_category(read_reviews(spark, data_dir), read_product_meta(spark, data_dir))

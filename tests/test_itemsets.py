@@ -141,6 +141,20 @@ def test_candidates_and_rules_match_python_count(spark):
         assert {(tuple(r.antecedent), r.consequent): (r.support, r.confidence, pytest.approx(r.lift)) for r in found} == rules
 
 
+@pytest.mark.parametrize("sf,support", [("sf0.001", 3), ("sf0.01", 8), ("odd", 4)])
+def test_rule_recommendations_equal_brute_force(spark, sf, support):
+    rules = J.association_rules(spark, sf_dir(sf), support, 0.1).collect()
+    baskets = {r.reviewer_id: set(r["items"]) for r in J.user_baskets(spark, sf_dir(sf)).collect()}
+    want = {}
+    for reviewer, held in baskets.items():
+        for rule in rules:
+            if held.issuperset(rule.antecedent) and rule.consequent not in held:
+                want.setdefault((reviewer, rule.consequent), []).append(rule.confidence)
+    found = J.association_rule_recommendations(spark, sf_dir(sf), support, 0.1).collect()
+    assert want and {(r.reviewer_id, r.asin): (r.confidence, r.n_rules) for r in found} == {k: (max(v), len(v)) for k, v in want.items()}
+    assert len(found) == len(want)
+
+
 def test_frequent_candidates_are_the_frequent_sets(spark):
     counted = J.apriori_candidate_supports(spark, sf_dir("sf0.01"), support=8)
     frequent = J.frequent_itemsets_user_baskets(spark, sf_dir("sf0.01"), support=8).where("size > 1")

@@ -52,6 +52,7 @@ def test_repeated_metadata_multiplies_reviews(spark):
         (P.brand_average_report, P.BRAND_AVERAGE_SQL),
         (P.valid_brand_products, P.VALID_BRAND_PRODUCTS_SQL),
         (P.reviews_with_brand, P.REVIEWS_WITH_BRAND_SQL),
+        (P.top_products_by_category, P.TOP_PRODUCTS_BY_CATEGORY_SQL),
     ],
 )
 def test_jobs_match_sql(spark, sf, job, sql):
@@ -72,3 +73,12 @@ def test_report_csv_round_trip(spark, scratch_dir):
     assert back.columns == ["brand", "rating_avg"]
     first = back.limit(1).collect()[0].brand
     assert first == result.orderBy("brand").select(F.first("brand")).collect()[0][0]
+
+
+def test_few_good_ratings_do_not_outdo_many(spark):
+    reviews = spark.createDataFrame([("few", 5.0)] + [("many", 5.0)] * 8 + [("many", 4.0), ("bad", 1.0), ("bad", None), ("none", None)], "asin string, overall double")
+    paths = [("few", ["A", "B"]), ("few", ["A"]), ("many", ["A", "B"]), ("bad", ["A"]), ("none", ["A"]), ("many", ["C", None]), ("many", None), ("many", [])]
+    best = S.top_products_by_category(reviews, spark.createDataFrame(paths, "asin string, categories array<string>"), k=2).collect()
+    assert {(tuple(r.category), r.rank, r.asin, r.n_ratings) for r in best} == {
+        (("A",), 1, "many", 9), (("A",), 2, "few", 1), (("A", "B"), 1, "few", 1), (("A", "B"), 2, "many", 9)
+    }
