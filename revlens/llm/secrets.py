@@ -11,8 +11,10 @@ from __future__ import annotations
 import base64
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -113,10 +115,12 @@ def find_secrets(text: bytes, tokens: tiktoken.Encoding) -> list[dict]:
     runs = long_runs(text)
     for start, end in runs:
         found += [(*m.span(), 2) for m in HEX.finditer(text, start, end) if len(m[0]) >= MIN_HEX]
-    known = list(found)
+    known = sorted(found)
+    starts = [start for start, _, _ in known]
+    reach = list(accumulate((end for _, end, _ in known), max, initial=0))  # furthest end of the first n known spans
     for start, end in runs:
         for first, last in random_parts(text[start:end], tokens):
-            if not any(a < start + last and start + first < b for a, b, _ in known):
+            if reach[bisect_left(starts, start + last)] <= start + first:
                 found.append((start + first, start + last, 3))
     character = characters_before(text) if found else []
     ordered = sorted(found, key=lambda span: (span[0], span[2]))
@@ -148,20 +152,24 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def without_spans(text: str, spans: list[dict], mark: str) -> str:
+    """A text with spans, ordered by start, replaced by a mark."""
+    parts, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            parts += [text[at : span["start"]], mark]
+        at = max(at, span["end"])
+    return "".join([*parts, text[at:]])
+
+
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with every span replaced by a mark; overlapping spans become one mark."""
-    begin = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def step(done: Column, span: Column) -> Column:
-        new = span["start"] >= done["at"]
-        between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.struct(
-            F.when(new, F.concat(done["out"], between, F.lit(mark))).otherwise(done["out"]).alias("out"),
-            F.greatest(done["at"], span["end"]).alias("at"),
-        )
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+    @F.arrow_udf("string")
+    def replace(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, found in batches:
+            rows = zip(texts, found, strict=True)
+            yield pa.array([t.as_py() and without_spans(t.as_py(), s.as_py(), mark) for t, s in rows], pa.string())
 
-    whole = F.aggregate(spans, begin, step, finish)
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    some = F.size(spans) > 0
+    return F.when(some, replace(F.when(some, text), spans)).otherwise(text)

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zipfile
 import zlib
 
@@ -241,3 +242,13 @@ def test_spans_of_long_texts_count_characters():
     text = "é漢 password=hunter2 " * 20_000  # made up for the test
     found = secrets.find_secrets(text.encode(), secrets.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
     assert len(found) == 20_000 and all(text[s["start"] : s["end"]] == "password=hunter2" for s in found)
+    assert secrets.without_spans(text, found, "*") == "é漢 * " * 20_000
+
+
+def test_time_of_redaction_grows_with_the_text(spark):
+    texts = ["é漢 password=hunter2 " * count for count in (1, 60_000)]  # made up for the test
+    found = docs_of(spark, texts).withColumn("spans", secrets.secret_spans(F.col("text")))
+    start = time.monotonic()
+    rows = found.select(secrets.redact(F.col("text"), F.col("spans"), "*").alias("clean"), "doc_id").orderBy("doc_id").collect()
+    assert [row.clean for row in rows] == ["é漢 * ", "é漢 * " * 60_000]
+    assert time.monotonic() - start < 60  # squared time takes far longer
