@@ -4,9 +4,12 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame as Stored
 
 from revlens.operators import blocks
 from revlens.operators.pairs import pair_moments, pearson_weights
+from revlens.plans import neighborhood as J
+from tests.conftest import sf_dir
 
 ROWS = "user_id long, item_id long, r int"
 
@@ -48,3 +51,22 @@ def _plan(df, capsys) -> str:
 def test_weights_never_shuffle_pairs(spark, capsys, entity, group, mode):
     plan = _plan(pearson_weights(_frame(spark, _ratings()), entity, group, mode), capsys)
     assert "hashpartitioning(cell" in plan and "hashpartitioning(entity_a" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        J.top_user_neighbors,
+    ],
+)
+def test_predictions_store_no_weights(spark, monkeypatch, job):
+    """No stored table has more rows than the ratings."""
+    stored, checkpoint = [], Stored.checkpoint
+
+    def counted(self, *args, **kwargs):
+        stored.append(checkpoint(self, *args, **kwargs))
+        return stored[-1]
+
+    monkeypatch.setattr(Stored, "checkpoint", counted)
+    job(spark, sf_dir("sf0.001")).collect()
+    assert max(table.count() for table in stored) <= spark.read.parquet(f"{sf_dir('sf0.001')}/ratings.parquet").count()
