@@ -57,6 +57,7 @@ def test_weights_never_shuffle_pairs(spark, capsys, entity, group, mode):
     "job",
     [
         J.top_user_neighbors,
+        J.user_cf_accuracy,
     ],
 )
 def test_predictions_store_no_weights(spark, monkeypatch, job):
