@@ -63,6 +63,7 @@ def test_weights_never_shuffle_pairs(spark, capsys, entity, group, mode):
         J.user_cf_topk_sweep,
         J.top_item_neighbors,
         J.item_cf_accuracy,
+        J.item_cf_exact_means_prediction,
     ],
 )
 def test_predictions_store_no_weights(spark, monkeypatch, job):
