@@ -64,6 +64,7 @@ def test_weights_never_shuffle_pairs(spark, capsys, entity, group, mode):
         J.top_item_neighbors,
         J.item_cf_accuracy,
         J.item_cf_exact_means_prediction,
+        J.item_cf_prediction_report,
     ],
 )
 def test_predictions_store_no_weights(spark, monkeypatch, job):
