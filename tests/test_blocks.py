@@ -47,7 +47,7 @@ def _plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("entity,group,mode", [("user_id", "item_id", "truncated"), ("user_id", "item_id", "exact")])
+@pytest.mark.parametrize("entity,group,mode", [("user_id", "item_id", "truncated"), ("user_id", "item_id", "exact"), ("item_id", "user_id", "truncated")])
 def test_weights_never_shuffle_pairs(spark, capsys, entity, group, mode):
     plan = _plan(pearson_weights(_frame(spark, _ratings()), entity, group, mode), capsys)
     assert "hashpartitioning(cell" in plan and "hashpartitioning(entity_a" not in plan
