@@ -10,7 +10,7 @@ from revlens.operators import neighborhood as N
 from revlens.operators import prepare as P
 from revlens.operators import similarity as S
 from revlens.operators.evaluate import evaluate_predictions
-from revlens.operators.pairs import pearson_weights
+from revlens.operators.pairs import weights_of_pairs
 from revlens.plans.common import load_training, output_dir, publish
 from revlens.plans.neighborhood import write_prediction_outputs
 from revlens.plans.neighborhood_sql import (
@@ -206,11 +206,9 @@ def jaccard_lsh_banding_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _restricted_item_cf(train: DataFrame, holdout: DataFrame, similar: DataFrame) -> tuple[DataFrame, DataFrame]:
-    focus = holdout.select("item_id").distinct()
-    weights = pearson_weights(train, "item_id", "user_id", focus=focus).select(
-        F.col("entity_a").alias("item_id"), F.col("entity_b").alias("neighbor"), "weight"
-    )
-    top = N.top_k_neighbors(N.item_neighbor_candidates(train, holdout, weights, similar))
+    weights = weights_of_pairs(train, similar.select("item_a", "item_b"), "item_id", "user_id")
+    weights = materialize(N.directed_weights(weights, "entity_a", "entity_b", "item_id"))
+    top = publish(N.top_k_neighbors(N.item_neighbor_candidates(train, holdout, weights, similar)))
     return top, N.predict_item_cf(train, holdout, top)
 
 

@@ -6,9 +6,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame as Stored
 
-from revlens.operators import blocks
-from revlens.operators.pairs import pair_moments, pearson_weights
+from revlens.operators import blocks, pairs
+from revlens.operators.pairs import pair_moments, pearson_weights, weights_of_pairs
 from revlens.plans import neighborhood as J
+from revlens.plans import similarity as R
 from tests.conftest import sf_dir
 
 ROWS = "user_id long, item_id long, r int"
@@ -78,3 +79,25 @@ def test_predictions_store_no_weights(spark, monkeypatch, job):
     monkeypatch.setattr(Stored, "checkpoint", counted)
     job(spark, sf_dir("sf0.001")).collect()
     assert max(table.count() for table in stored) <= spark.read.parquet(f"{sf_dir('sf0.001')}/ratings.parquet").count()
+
+
+def test_weights_of_listed_pairs(spark):
+    rows = _frame(spark, _ratings())
+    every = {(r.entity_a, r.entity_b): (r.n_common, r.weight) for r in pearson_weights(rows, "item_id", "user_id").collect()}
+    listed = spark.createDataFrame([(3, 1), (1, 3), (2, 5), (0, 7), (4, 4)], "x long, y long")
+    got = {(r.entity_a, r.entity_b): (r.n_common, r.weight) for r in weights_of_pairs(rows, listed, "item_id", "user_id").collect()}
+    assert got == {pair: pytest.approx(every[pair]) for pair in [(1, 3), (2, 5), (0, 7)] if pair in every}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        R.item_cf_similar_pairs_prediction,
+    ],
+)
+def test_restricted_predictions_weigh_listed_pairs_only(spark, monkeypatch, job):
+    def refuse(*args, **kwargs):
+        raise AssertionError("weights of all pairs")
+
+    monkeypatch.setattr(pairs, "meet_in_blocks", refuse)
+    job(spark, sf_dir("sf0.001")).collect()
