@@ -93,6 +93,7 @@ def test_weights_of_listed_pairs(spark):
     "job",
     [
         R.item_cf_similar_pairs_prediction,
+        R.top_item_neighbors_similar_only,
     ],
 )
 def test_restricted_predictions_weigh_listed_pairs_only(spark, monkeypatch, job):
