@@ -95,6 +95,7 @@ def test_weights_of_listed_pairs(spark):
         R.item_cf_similar_pairs_prediction,
         R.top_item_neighbors_similar_only,
         R.item_cf_similar_pairs_accuracy,
+        R.item_cf_lsh_prediction_report,
     ],
 )
 def test_restricted_predictions_weigh_listed_pairs_only(spark, monkeypatch, job):
