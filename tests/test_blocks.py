@@ -96,6 +96,7 @@ def test_weights_of_listed_pairs(spark):
         R.top_item_neighbors_similar_only,
         R.item_cf_similar_pairs_accuracy,
         R.item_cf_lsh_prediction_report,
+        R.item_cf_cosine_lsh_prediction,
     ],
 )
 def test_restricted_predictions_weigh_listed_pairs_only(spark, monkeypatch, job):
