@@ -97,6 +97,7 @@ def test_weights_of_listed_pairs(spark):
         R.item_cf_similar_pairs_accuracy,
         R.item_cf_lsh_prediction_report,
         R.item_cf_cosine_lsh_prediction,
+        R.item_cf_cosine_lsh_accuracy,
     ],
 )
 def test_restricted_predictions_weigh_listed_pairs_only(spark, monkeypatch, job):
