@@ -2,12 +2,14 @@
 
 import random
 from itertools import combinations
+from math import sqrt
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame as Stored
 
 from revlens.operators import blocks, pairs
 from revlens.operators.pairs import pair_moments, pearson_weights, weights_of_pairs
+from revlens.operators.similarity import exact_similar_pairs
 from revlens.plans import neighborhood as J
 from revlens.plans import similarity as R
 from tests.conftest import sf_dir
@@ -42,6 +44,18 @@ def test_sums_in_many_small_blocks(spark, tiny_blocks):
     assert sorted(map(tuple, pair_moments(_frame(spark, ratings), "item_id", "user_id", "r").collect())) == expected
 
 
+def test_cosine_in_many_small_blocks(spark, tiny_blocks):
+    ratings = {user: items for user, items in _ratings().items() if items}
+    sets = _frame(spark, ratings).selectExpr("cast(user_id as string) entity", "item_id token")
+    expected = {}
+    for a, b in combinations(sorted(ratings, key=str), 2):
+        common = len(ratings[a].keys() & ratings[b].keys())
+        if common / sqrt(len(ratings[a]) * len(ratings[b])) >= 0.5:
+            expected[str(a), str(b)] = common
+    got = exact_similar_pairs(sets, 0.5, "cosine")
+    assert {(r.entity_a, r.entity_b): r.n_common for r in got.collect()} == expected
+
+
 def _plan(df, capsys) -> str:
     capsys.readouterr()
     df.explain()
@@ -54,6 +68,11 @@ def test_weights_never_shuffle_pairs(spark, capsys, entity, group, mode):
     assert "hashpartitioning(cell" in plan and "hashpartitioning(entity_a" not in plan
 
 
+def test_cosine_never_shuffles_pairs(spark, capsys):
+    sets = _frame(spark, _ratings()).selectExpr("user_id entity", "item_id token")
+    assert "hashpartitioning(entity_a" not in _plan(exact_similar_pairs(sets, 0.5, "cosine"), capsys)
+
+
 @pytest.mark.parametrize(
     "job",
     [
