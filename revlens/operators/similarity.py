@@ -14,6 +14,8 @@ from functools import reduce
 from operator import and_, or_
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -26,6 +28,7 @@ MERSENNE_PRIME = 2147483647  # 2**31 - 1, modulus of the linear min-hash family
 MINHASH_SEED = 1234
 HYPERPLANE_SEED = 4321
 BITS = 60  # bits of a signature, or min-hash values compared, that are kept in one long
+SKETCH_WORDS = 16  # longs of a set's sketch
 
 
 def set_pairs(df: DataFrame, entity_col: str, token_col: str) -> DataFrame:
@@ -350,6 +353,17 @@ def packed_bits(order: list[int]) -> Column:
     return F.array(*(pack(order[at : at + BITS]) for at in range(0, len(order), BITS)))
 
 
+def set_sketches(pairs: DataFrame) -> DataFrame:
+    """Per entity: the ``size`` of its set and a ``sketch`` of 64 * SKETCH_WORDS bits, of which every token sets one."""
+    place = F.pmod(F.xxhash64("token", F.lit(2)), F.lit(64 * SKETCH_WORDS)).cast("int")
+    placed = pairs.select("entity", place.alias("place")).select(
+        "entity", F.expr("place div 64").alias("word"), F.expr("shiftleft(1L, place % 64)").alias("bit")
+    )
+    words = [F.bit_or(F.when(F.col("word") == word, F.col("bit")).otherwise(F.lit(0))).alias(f"w{word}") for word in range(SKETCH_WORDS)]
+    sums = placed.groupBy("entity").agg(F.count(F.lit(1)).alias("size"), *words)
+    return sums.select("entity", "size", F.array(*(f"w{word}" for word in range(SKETCH_WORDS))).alias("sketch"))
+
+
 def most_differing_bits(threshold: float, num_bits: int) -> int:
     """Bits in which two vectors of this cosine differ at most, but for one pair in forty.
 
@@ -396,6 +410,28 @@ def global_rank(df: DataFrame, group_col: str, order_cols: list[str], rank_col:
     )
 
 
+def near_pairs(rows: pa.Table, start: int, window: int, most: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the pairs that may reach a cosine of ``threshold``.
+
+    The first of a pair is one of the ``window`` entities ranked from
+    ``start`` on, the second one of the ``window`` next ones after it. Their
+    ``code`` differs in ``most`` bits at most. A bit that only one sketch has
+    stands for a token that the other set lacks, which limits what they share.
+    """
+    # Without a sign, as numpy counts the bits of absolute values.
+    code, sketch = (pc.list_flatten(rows[name]).to_numpy().view(np.uint64).reshape(rows.num_rows, -1) for name in ("code", "sketch"))
+    rank, size = rows["rank"].to_numpy(), rows["size"].to_numpy()
+    first = np.flatnonzero(rank < start + window)
+    ahead = rank - rank[first, None]
+    differing = sum(np.bitwise_count(word[first, None] ^ word).astype(np.int64) for word in code.T)
+    one, two = np.nonzero((ahead > 0) & (ahead <= window) & (differing <= most))
+    one = first[one]
+    lacking = (np.bitwise_count(sketch[a] & ~sketch[b]).sum(1, dtype=np.int64) for a, b in ((one, two), (two, one)))
+    common = np.minimum(*(size[side] - missing for side, missing in zip((one, two), lacking, strict=True)))
+    good = common >= threshold * np.sqrt(size[one] * size[two]) - 1e-9
+    return one[good], two[good]
+
+
 def cosine_lsh_pairs(
     pairs: DataFrame,
     threshold: float = 0.5,
@@ -409,34 +445,31 @@ def cosine_lsh_pairs(
     Each entity gets ``num_bits`` hyperplane bits. For each of ``permutations``
     random bit orders, entities are sorted by their permuted bit string (ties
     by entity) and every entity is paired with the next ``window`` entities.
-    The window pairs come from an equi-join on rank blocks of size
-    ``window``: an entity meets its own block and the next one, so each entity
-    produces at most 2 * window rows per permutation. Pairs whose signatures
-    differ in more bits than similar vectors do are dropped before their exact
-    scores are computed.
+    Entities are dealt into rank blocks of size ``window``, and each block
+    meets itself and the next one in a task. Pairs whose signatures
+    differ in more bits than similar vectors do are dropped there, and so are
+    pairs whose sketches prove that they share too few tokens. Only the others
+    are shuffled and scored exactly.
     """
-    bits = materialize(hyperplane_bits(pairs, num_bits, seed))
+    bits = materialize(hyperplane_bits(pairs, num_bits, seed).join(set_sketches(pairs), "entity"))
     rng = np.random.default_rng(seed + 1)
     orders = [rng.permutation(num_bits).tolist() for _ in range(permutations)]
     keys = F.array(*(packed_bits(order) for order in orders))
     code = packed_bits(list(range(num_bits)))
-    keyed = bits.select("entity", code.alias("code"), F.posexplode(keys).alias("perm", "key"))
+    keyed = bits.select("entity", "size", "sketch", code.alias("code"), F.posexplode(keys).alias("perm", "key"))
     ranked = global_rank(keyed, "perm", ["key", "entity"])
-    blocked = ranked.select("perm", "entity", "code", "rank", F.floor(F.col("rank") / window).cast("long").alias("block"))
-    left, right_same = (
-        blocked.select("perm", "block", F.col("entity").alias(f"e{n}"), F.col("rank").alias(f"r{n}"), F.col("code").alias(f"c{n}"))
-        for n in (1, 2)
-    )
-    right = right_same.unionByName(right_same.withColumn("block", F.col("block") - 1))
-    differing = sum(F.bit_count(F.col("c1")[at].bitwiseXOR(F.col("c2")[at])) for at in range(-(-num_bits // BITS)))
-    near = left.join(right, ["perm", "block"]).where(
-        (F.col("r2") > F.col("r1"))
-        & (F.col("r2") - F.col("r1") <= window)
-        & (differing <= most_differing_bits(threshold, num_bits))
-    )
-    candidates = near.select(
-        F.least("e1", "e2").alias("entity_a"), F.greatest("e1", "e2").alias("entity_b")
-    ).distinct()
+    blocked = ranked.withColumn("block", F.floor(F.col("rank") / window).cast("long"))
+    # The first window of a block's successor comes along; its rows are only ever the second of a pair.
+    rows = blocked.unionByName(blocked.withColumn("block", F.col("block") - 1).where("block >= 0"))
+    most = most_differing_bits(threshold, num_bits)
+    kind = dict(pairs.dtypes)["entity"]
+
+    def near(key: tuple, rows: pa.Table) -> pa.Table:
+        one, two = near_pairs(rows, key[1].as_py() * window, window, most, threshold)
+        return pa.table({"one": rows["entity"].take(one), "two": rows["entity"].take(two)})
+
+    met = rows.groupBy("perm", "block").applyInArrow(near, f"one {kind}, two {kind}")
+    candidates = met.select(F.least("one", "two").alias("entity_a"), F.greatest("one", "two").alias("entity_b")).distinct()
     return verify_pairs(candidates, pairs, threshold, "cosine")
 
 

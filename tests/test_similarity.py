@@ -86,6 +86,16 @@ def test_cosine_search_finds_most_pairs(spark):
     assert 135 <= found <= 150
 
 
+def test_cosine_search_scores_few_dissimilar_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(n, token) for n in range(300) for token in rng.sample(range(10**5), 60)] + [(300, token) for token in range(60)] + [(301, token) for token in range(30)]
+    scored = []
+    verify = S.verify_pairs
+    monkeypatch.setattr(S, "verify_pairs", lambda candidates, *rest: scored.append(candidates.count()) or verify(candidates, *rest))
+    found = _dict(S.cosine_lsh_pairs(S.set_pairs(spark.createDataFrame(rows, "item long, user long"), "item", "user")))
+    assert found == pytest.approx({(300, 301): 0.5**0.5}) and scored == [1]
+
+
 def test_jaccard_recall_meets_banding_bound(spark):
     row = J.jaccard_lsh_recall(spark, sf_dir("sf0.1")).collect()[0]
     exact = [r.similarity for r in J.exact_jaccard_similar_items(spark, sf_dir("sf0.1")).collect()]
