@@ -151,6 +151,16 @@ def test_banding_curve_counts_every_pair(spark):
             assert r.recall is None and r.expected_recall is None
 
 
+def test_banding_curve_shuffles_no_pairs(spark, monkeypatch):
+    # Results of a task: ten rows a setting, however many pairs there are.
+    met = []
+    meet = S.meet_in_blocks
+    monkeypatch.setattr(S, "meet_in_blocks", lambda *args: met.append(meet(*args)) or met[0])
+    frame = spark.createDataFrame([(item, user) for item in range(200) for user in (0, item)], "item long, user long")
+    assert sum(r.pairs for r in S.banding_curve(S.set_pairs(frame, "item", "user"), [(20, 6)]).collect()) == 200 * 199 // 2
+    assert met[0].count() <= 10 * 21
+
+
 def test_curve_agrees_with_the_banding_search(spark):
     pairs = S.set_pairs(spark.read.parquet(f"{sf_dir('sf0.01')}/ratings.parquet"), "item_id", "user_id")
     curve = S.banding_curve(pairs, [(20, 6), (40, 3)]).groupBy("bands").sum("found").collect()
