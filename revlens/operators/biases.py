@@ -27,10 +27,17 @@ class Biases:
     items: DataFrame  # item_id, item_bias
 
 
+def _dealt_by_user(edges: DataFrame) -> DataFrame:
+    """The ratings, kept dealt by user, so that joining values of users shuffles no ratings."""
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return edges.select("user_id", "item_id", "weight").repartition(partitions, "user_id").persist()
+
+
 def _spread(edges: DataFrame, items: DataFrame, value: str) -> DataFrame:
     """For every item, the sum over its users of what ``value`` adds up to over a user's items, divided by the user's weight."""
-    per_user = edges.join(items.select("item_id", value), "item_id").groupBy("user_id").agg((F.sum(value) / F.max("weight")).alias("part"))
-    return edges.join(per_user, "user_id").groupBy("item_id").agg(F.sum("part").alias("spread"))
+    found = edges.select("user_id", "item_id").join(items.select("item_id", value), "item_id")
+    per_user = found.groupBy("user_id").agg(F.sum(value).alias("total"))
+    return edges.join(per_user, "user_id").groupBy("item_id").agg(F.sum(F.col("total") / F.col("weight")).alias("spread"))
 
 
 def fit_biases(train: DataFrame, reg_param: float = 0.5, tolerance: float = 1e-4, max_steps: int = 200) -> Biases:
@@ -55,7 +62,7 @@ def fit_biases(train: DataFrame, reg_param: float = 0.5, tolerance: float = 1e-4
     )
     scaled = F.col("residual") / F.col("diagonal")
     state = materialize(state.withColumn("bias", F.lit(0.0)).withColumn("direction", scaled))
-    edges = materialize(edges.select("user_id", "item_id", "weight"))
+    edges = _dealt_by_user(edges)
 
     def sums(table: DataFrame, *columns: Column) -> list[float]:
         return [value or 0.0 for value in table.agg(*columns).first()]
@@ -81,7 +88,9 @@ def fit_biases(train: DataFrame, reg_param: float = 0.5, tolerance: float = 1e-4
     items = state.select("item_id", F.col("bias").alias("item_bias"))
     others = edges.join(items, "item_id").groupBy("user_id").agg(F.sum("item_bias").alias("items"))
     own = (F.col("total") - F.col("items")) / F.col("weight")
-    return Biases(mean, users.join(others, "user_id").select("user_id", own.alias("user_bias")), items)
+    users = materialize(users.join(others, "user_id").select("user_id", own.alias("user_bias")))
+    edges.unpersist()
+    return Biases(mean, users, items)
 
 
 def predict_biases(fitted: Biases, pairs: DataFrame, low: float = 1.0, high: float = 5.0) -> DataFrame:

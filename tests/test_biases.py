@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from revlens.operators.biases import fit_biases, predict_biases
+from revlens.operators.biases import _dealt_by_user, _spread, fit_biases, predict_biases
 from revlens.operators.prepare import training_ratings
 from revlens.plans import neighborhood
 from tests.conftest import sf_dir
@@ -37,3 +37,12 @@ def test_without_ratings(spark):
     empty = spark.createDataFrame([], "user_id long, item_id long, rating int")
     pairs = spark.createDataFrame([(1, 2)], "user_id long, item_id long")
     assert [tuple(row) for row in predict_biases(fit_biases(empty), pairs).collect()] == [(1, 2, 3.0)]
+
+
+def test_ratings_are_not_dealt_by_user_in_every_step(spark):
+    edges = _dealt_by_user(spark.range(1000).selectExpr("id % 90 AS user_id", "id AS item_id", "1.5D AS weight"))
+    step = _spread(edges, spark.range(1000).selectExpr("id AS item_id", "1D AS direction"), "direction")
+    plan = step._jdf.queryExecution().executedPlan().toString()
+    edges.unpersist()
+    # Only the sums per user are shuffled; before them, ratings are at most dealt by item.
+    assert sum("hashpartitioning(user_id" in line and "ENSURE_REQUIREMENTS" in line for line in plan.splitlines()) <= 1
