@@ -4,6 +4,8 @@ import random
 from itertools import combinations
 from math import sqrt
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame as Stored
 
@@ -56,6 +58,19 @@ def test_cosine_in_many_small_blocks(spark, tiny_blocks):
     assert {(r.entity_a, r.entity_b): r.n_common for r in got.collect()} == expected
 
 
+def test_rows_are_small_when_shuffled():
+    """Made-up ratings take less than 5 bytes each, and none is lost or changed."""
+    rng = np.random.default_rng(5)
+    e, g, v = rng.integers(10**9, 10**9 + 10**5, 60_000), rng.integers(10**7, 10**7 + 2_000, 60_000), rng.integers(-2, 3, 60_000)
+    rows = pa.record_batch({"block": pa.array(e % 3, pa.int32()), "e": e, "g": g, "v": v})
+    packed = pa.Table.from_batches(blocks.packer(iter([rows.slice(at, 10_000) for at in range(0, 60_000, 10_000)])))
+    assert packed.nbytes < 5 * len(e)
+    for block, part in zip(packed["block"].to_pylist(), packed["rows"].chunks[0], strict=True):
+        own = blocks.from_bytes(pa.chunked_array([[part.as_py()]], pa.binary()))
+        expected = sorted(zip(*(x[e % 3 == block].tolist() for x in (e, g, v)), strict=True))
+        assert sorted(zip(*(own[name].to_pylist() for name in ("e", "g", "v")), strict=True)) == expected
+
+
 def _plan(df, capsys) -> str:
     capsys.readouterr()
     df.explain()
