@@ -29,7 +29,7 @@ from xxhash import xxh64_intdigest
 
 from revlens.llm.arrays import Numbering, offsets, sum_per_item
 from revlens.llm.storage import open_storage
-from revlens.session import new_work_path
+from revlens.session import new_work_path, shuffles_dropped
 
 BLOCK_BYTES = 4 << 20
 END = b"\n"  # closes every text; no word holds a line feed
@@ -235,7 +235,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     # One row per bucket, stored: later passes read it without another shuffle.
     lists = "bucket long, " + ", ".join(f"{c.split()[0]} array<{c.split()[1]}>" for c in request.split(", ") if "bucket" not in c)
     path = new_work_path(docs.sparkSession, "word-buckets")
-    asked.groupBy("bucket").applyInArrow(gather, lists).write.parquet(path)
+    with shuffles_dropped(docs.sparkSession):
+        asked.groupBy("bucket").applyInArrow(gather, lists).write.parquet(path)
     stored = docs.sparkSession.read.schema(lists).parquet(path)
     shared = learn(stored, blocks)
 
@@ -320,7 +321,8 @@ def learn(stored: DataFrame, buckets: int) -> Shared:
         path = new_work_path(spark, "context-tables")
         told = stored.mapInArrow(tell, "bucket long, home long, totals array<long>, contexts binary, sums binary")
         added = told.groupBy("home").applyInArrow(add_tables, "bucket long, home long, totals array<long>, sums binary")
-        added.repartition("bucket").write.partitionBy("bucket").parquet(path)
+        with shuffles_dropped(spark):
+            added.repartition("bucket").write.partitionBy("bucket").parquet(path)
         sums = spark.read.schema("totals array<long>").parquet(path)  # there is no file without texts
         totals = sums.select(*(F.sum(F.col("totals")[n]) for n in range(8))).first()
         return path, [n or 0 for n in totals]

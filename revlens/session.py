@@ -9,6 +9,8 @@ restarted driver can read what was written there.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,22 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/revlens-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of every query in this block as soon as it ends.
+
+    For results that are stored: nothing reads their shuffles again, and they
+    would fill the disks until the driver collects its garbage.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the checkpoint folder and cut its lineage.
 
@@ -36,4 +54,5 @@ def materialize(df: DataFrame) -> DataFrame:
     executor does not force recomputation from the start.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with shuffles_dropped(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)  # the setting holds for new queries only
